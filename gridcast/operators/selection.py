@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +20,7 @@ from gridcast.operators.regression import (candidate_sample, holdout_scores, mom
                                            recommendation, solve_candidate_fits)
 from gridcast.operators.splits import temporal_split
 from gridcast.operators.stats import rank_correlation
-from gridcast.session import work_dir
+from gridcast.plans.checkpoint import materialize
 
 PAIR_KEY = ("series", "area_id")
 EVALUATION_FIELDS = ("feature", "spearman_rho", "spearman_p", "ols_coef", "ols_pvalue",
@@ -38,12 +39,12 @@ def _per_key_sample(engineered: DataFrame, candidate: str, features: Sequence[st
     return temporal_split(engineered.where(cond), valid_frac, keys, time_col, min_train=1)
 
 
-def evaluate_candidate(engineered: DataFrame, candidate: str,
-                       base: Sequence[str] | DataFrame = ("forecast",),
-                       keys: Sequence[str] = PAIR_KEY, target: str = "actual",
-                       valid_frac: float = 0.2, time_col: str = "startTime",
-                       features: Sequence[str] | None = None) -> DataFrame:
-    """One evaluation row per key for ``candidate`` against a base feature set.
+def candidate_frame(engineered: DataFrame, candidate: str,
+                    base: Sequence[str] | DataFrame = ("forecast",),
+                    keys: Sequence[str] = PAIR_KEY, target: str = "actual",
+                    valid_frac: float = 0.2, time_col: str = "startTime",
+                    features: Sequence[str] | None = None) -> tuple[DataFrame, list[str]]:
+    """The split evaluation sample of ``candidate`` and the columns its moments need.
 
     ``base`` is a list of columns shared by all keys, or a DataFrame of
     (keys, base array<string>) giving each key its own set.
@@ -53,15 +54,21 @@ def evaluate_candidate(engineered: DataFrame, candidate: str,
         feats = list(features or ("forecast", *CANDIDATE_FEATURES))
         data = engineered.join(base.select(*keys, "base"), keys)
         sample = _per_key_sample(data, candidate, feats, target, valid_frac, keys, time_col)
-        cols = [target, *dict.fromkeys([*feats, candidate])]
-    else:
-        base = list(base)
-        cols = [target, *dict.fromkeys([*base, candidate])]
-        sample = candidate_sample(engineered, cols, valid_frac, keys, time_col) \
-            .withColumn("base", F.array(*[F.lit(b) for b in base]))
+        return sample, [target, *dict.fromkeys([*feats, candidate])]
+    base = list(base)
+    cols = [target, *dict.fromkeys([*base, candidate])]
+    sample = candidate_sample(engineered, cols, valid_frac, keys, time_col) \
+        .withColumn("base", F.array(*[F.lit(b) for b in base]))
+    return sample, cols
+
+
+def evaluate_sample(sample: DataFrame, candidate: str, cols: Sequence[str],
+                    keys: Sequence[str] = PAIR_KEY, target: str = "actual") -> DataFrame:
+    """The 18-field evaluation row per key from a split sample (see :func:`candidate_frame`)."""
+    keys = list(keys)
     train = sample.where(F.col("split") == "train")
-    mom = moments(train, keys, cols).join(
-        train.groupBy(*keys).agg(F.first("base").alias("base")), keys) \
+    mom = moments(train.withColumn("_base", F.to_json("base")), [*keys, "_base"], cols) \
+        .withColumn("base", F.from_json("_base", "array<string>")).drop("_base") \
         .withColumn("candidate", F.lit(candidate))
     fits = solve_candidate_fits(mom, keys, cols, target)
     hold = holdout_scores(sample.where(F.col("split") == "valid"), fits, keys, cols, target)
@@ -70,7 +77,6 @@ def evaluate_candidate(engineered: DataFrame, candidate: str,
     ev = (fits.join(hold, keys, "left")
               .join(spear.select(*keys, F.col("rho").alias("spearman_rho"),
                                  F.col("p_value").alias("spearman_p")), keys, "left"))
-    last = F.size("ext_terms") - 1
     ev = ev.select(
         *keys, F.col("candidate").alias("feature"), "spearman_rho", "spearman_p",
         F.element_at("ext_coef", -1).alias("ols_coef"),
@@ -81,7 +87,7 @@ def evaluate_candidate(engineered: DataFrame, candidate: str,
         F.array_max("vif").alias("vif_max"),
         "cond_number", "mae_base", "mae_ext", "delta_mae", "rmse_base", "rmse_ext",
         "delta_rmse", F.col("n").alias("n_train"),
-        F.coalesce(F.col("n_valid"), F.lit(0)).alias("n_valid"), last.alias("_p"))
+        F.coalesce(F.col("n_valid"), F.lit(0)).alias("n_valid"))
     ev = ev.withColumn("recommend", recommendation(
         F.col("ols_pvalue"), F.col("spearman_rho"), F.col("spearman_p"),
         F.col("vif_candidate"), F.col("delta_adj_r2"), F.col("delta_mae"),
@@ -89,6 +95,24 @@ def evaluate_candidate(engineered: DataFrame, candidate: str,
     return ev.select(*keys, *EVALUATION_FIELDS, "n_train", "n_valid")
 
 
+def evaluate_candidate(engineered: DataFrame, candidate: str,
+                       base: Sequence[str] | DataFrame = ("forecast",),
+                       keys: Sequence[str] = PAIR_KEY, target: str = "actual",
+                       valid_frac: float = 0.2, time_col: str = "startTime",
+                       features: Sequence[str] | None = None) -> DataFrame:
+    """One evaluation row per key for ``candidate`` against a base feature set.
+
+    Fields: the candidate's Spearman rho and p with the target over the whole
+    sample; its OLS coefficient and p-value in the extended training fit;
+    adjusted R^2 without and with it; its VIF and the largest VIF (constant
+    included); the condition number of the extended design; validation MAE
+    and RMSE of both fits and their differences; and the verdict.
+    """
+    sample, cols = candidate_frame(engineered, candidate, base, keys, target, valid_frac,
+                                   time_col, features)
+    return evaluate_sample(sample, candidate, cols, keys, target)
+
+
 def forward_selection(engineered: DataFrame, candidates: Sequence[str] = CANDIDATE_FEATURES,
                       base: Sequence[str] = ("forecast",), keys: Sequence[str] = PAIR_KEY,
                       target: str = "actual", valid_frac: float = 0.2,
@@ -99,24 +123,26 @@ def forward_selection(engineered: DataFrame, candidates: Sequence[str] = CANDIDA
     set it was evaluated against.
     """
     keys = list(keys)
-    spark = engineered.sparkSession
-    work_dir(spark)  # checkpoints go to the shared folder the session names
     features = list(dict.fromkeys([*base, *candidates]))
-    data = engineered.repartition(*keys).checkpoint()
-    state = data.select(*keys).distinct() \
-        .withColumn("base", F.array(*[F.lit(b) for b in base])).checkpoint()
+    data = materialize(engineered.repartition(*keys))
+    state = materialize(data.select(*keys).distinct()
+                        .withColumn("base", F.array(*[F.lit(b) for b in base])))
     steps = []
     for i, cand in enumerate(candidates, start=1):
-        ev = evaluate_candidate(data, cand, state, keys, target, valid_frac, time_col, features)
-        ev = ev.join(state.select(*keys, F.col("base").alias("base_features")), keys) \
-               .withColumn("step", F.lit(i)).checkpoint()
+        sample, cols = candidate_frame(data, cand, state, keys, target, valid_frac, time_col,
+                                       features)
+        sample = sample.persist(StorageLevel.MEMORY_AND_DISK)
+        ev = evaluate_sample(sample, cand, cols, keys, target)
+        ev = materialize(ev.join(state.select(*keys, F.col("base").alias("base_features")), keys)
+                         .withColumn("step", F.lit(i)))
+        sample.unpersist()
         steps.append(ev)
         accepted = ev.where(F.col("recommend").startswith("KEEP")) \
                      .select(*keys, F.lit(True).alias("_keep"))
-        state = (state.join(accepted, keys, "left")
-                 .select(*keys, F.when(F.col("_keep"), F.array_union(
-                     "base", F.array(F.lit(cand)))).otherwise(F.col("base")).alias("base"))
-                 .checkpoint())
+        state = materialize(state.join(accepted, keys, "left")
+                            .select(*keys, F.when(F.col("_keep"), F.array_union(
+                                "base", F.array(F.lit(cand)))).otherwise(F.col("base"))
+                                .alias("base")))
     out = steps[0]
     for s in steps[1:]:
         out = out.unionByName(s)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -18,11 +19,40 @@ _SESSION_SETTINGS = {
 }
 
 
+_SHIPPED: set[str] = set()
+_PACKAGE_DIR = os.path.dirname(os.path.abspath(__file__))
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the session's Python workers.
+
+    Grouped pandas functions and ``mapInPandas`` solvers are pickled by
+    reference, so workers must import ``gridcast``.  The package is zipped
+    once per SparkContext and distributed with ``addPyFile``.
+    """
+    sc = spark.sparkContext
+    token = sc.applicationId
+    if token in _SHIPPED:
+        return
+    folder = tempfile.mkdtemp(prefix="gridcast-pkg-")
+    path = os.path.join(folder, "gridcast.zip")
+    root = os.path.dirname(_PACKAGE_DIR)
+    with zipfile.ZipFile(path, "w") as zf:
+        for base, _, files in os.walk(_PACKAGE_DIR):
+            for f in files:
+                if f.endswith((".py", ".sql")):
+                    full = os.path.join(base, f)
+                    zf.write(full, os.path.relpath(full, root))
+    sc.addPyFile(path)
+    _SHIPPED.add(token)
+
+
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the runtime settings the operators rely on (idempotent)."""
     for key, value in _SESSION_SETTINGS.items():
         if spark.conf.get(key, None) != value:
             spark.conf.set(key, value)
+    ship_package(spark)
     return spark
 
 
