@@ -1,0 +1,24 @@
+"""Joins against small dimension tables with a checked broadcast."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A dimension side is broadcast only while it holds at most this many rows;
+# beyond it the join falls back to a shuffled (sort-merge) join.
+BROADCAST_MAX_ROWS = 100_000
+
+
+def is_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows (counts at most max_rows + 1)."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def join_small(big: DataFrame, small: DataFrame, on: str | Sequence[str], how: str = "inner",
+               max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Join ``big`` with a dimension table, broadcasting it only behind a size check."""
+    side = F.broadcast(small) if is_small(small, max_rows) else small
+    return big.join(side, on=on, how=how)

@@ -14,6 +14,10 @@ from pyspark.sql import functions as F
 from gridcast.operators import analysis, clean, correction, dayahead, features, profile, stats
 from gridcast.operators import regression, selection, splits
 from gridcast.operators.features import CANDIDATE_FEATURES
+from gridcast.jobs import landing, store
+from gridcast.operators import backfill
+from gridcast.session import scratch_path
+from gridcast.sources import csv_tree, payloads
 from gridcast.sources.tables import read_feeds, read_table
 
 CANDIDATE = "lag_48"
@@ -315,3 +319,60 @@ def supply_demand_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 def region_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis.region_accuracy(wide_feed(spark, data_dir),
                                     read_table(spark, data_dir, "grid_areas"))
+
+
+# ---- landed API responses and backfill -------------------------------------------------
+
+# The backfill window of the request plan (inclusive).
+BACKFILL_FIRST_DAY = "2025-11-10"
+BACKFILL_LAST_DAY = "2025-11-25"
+
+
+def _payloads(spark: SparkSession, data_dir: str):
+    return read_table(spark, data_dir, "api_payloads"), read_table(spark, data_dir, "feed_datasets")
+
+
+def json_payload_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return payloads.json_payload_rows(*_payloads(spark, data_dir))
+
+
+def payload_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    return payloads.payload_quarantine(read_table(spark, data_dir, "api_payloads"))
+
+
+def request_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    return backfill.request_plan(read_table(spark, data_dir, "feed_datasets"),
+                                 read_table(spark, data_dir, "grid_areas"),
+                                 BACKFILL_FIRST_DAY, BACKFILL_LAST_DAY)
+
+
+def missing_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return backfill.missing_requests(request_plan(spark, data_dir),
+                                     read_table(spark, data_dir, "api_payloads"))
+
+
+def daily_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return backfill.daily_actuals(*_payloads(spark, data_dir))
+
+
+def backfill_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the backfilled feeds into a new folder of the working folder and read them back."""
+    out = scratch_path(spark, "backfill")
+    landing.land_backfill(spark, *_payloads(spark, data_dir), out)
+    return landing.read_landed(spark, out)
+
+
+def feed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the clean store from the raw feeds, merge the backfilled feeds into it, read it."""
+    path = scratch_path(spark, "clean-store")
+    store.build_store(long_feed(spark, data_dir), path)
+    new_rows = backfill.backfill_feeds(*_payloads(spark, data_dir)).drop("request_day")
+    store.merge_into_store(spark, path, new_rows)
+    return store.read_store(spark, path)
+
+
+def csv_tree_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the long feed as a series/kind CSV tree, then scan the tree back."""
+    base = scratch_path(spark, "csv-tree")
+    csv_tree.write_csv_tree(long_feed(spark, data_dir), base)
+    return csv_tree.scan_csv_tree(spark, base)
