@@ -19,6 +19,7 @@ from gridcast.operators import backfill
 from gridcast.session import scratch_path
 from gridcast.sources import csv_tree, payloads
 from gridcast.sources.tables import read_feeds, read_table
+from gridcast.streaming import feeds
 
 CANDIDATE = "lag_48"
 BASE = ("forecast",)
@@ -376,3 +377,43 @@ def csv_tree_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     base = scratch_path(spark, "csv-tree")
     csv_tree.write_csv_tree(long_feed(spark, data_dir), base)
     return csv_tree.scan_csv_tree(spark, base)
+
+
+# ---- streaming -------------------------------------------------------------------------
+
+def _drain(query) -> None:
+    """Wait until an available-now streaming query has processed everything it found."""
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
+def streaming_latest_publication(spark: SparkSession, data_dir: str) -> DataFrame:
+    base = scratch_path(spark, "stream-latest")
+    _drain(feeds.start_latest_publication(spark, feeds.feed_streams(spark, data_dir),
+                                          f"{base}/table", f"{base}/checkpoint",
+                                          available_now=True))
+    return feeds.read_latest(spark, f"{base}/table")
+
+
+def streaming_supply_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    base = scratch_path(spark, "stream-totals")
+    fuel = feeds.feed_streams(spark, data_dir, ["fuel_generation"])["fuel_generation"]
+    _drain(feeds.start_supply_totals(spark, fuel, f"{base}/table", f"{base}/checkpoint",
+                                     available_now=True))
+    return feeds.read_totals(spark, f"{base}/table")
+
+
+def streaming_day_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    base = scratch_path(spark, "stream-day-counts")
+    _drain(feeds.start_day_counts(spark, feeds.feed_streams(spark, data_dir),
+                                  f"{base}/table", f"{base}/checkpoint", available_now=True))
+    return feeds.read_day_counts(spark, f"{base}/table")
+
+
+def streaming_hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    base = scratch_path(spark, "stream-hourly")
+    _drain(feeds.start_hourly_profile(spark, feeds.feed_streams(spark, data_dir),
+                                      f"{base}/table", f"{base}/latest", f"{base}/checkpoint",
+                                      available_now=True))
+    return feeds.read_profile(spark, f"{base}/table")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from gridcast.functions.times import parse_utc
 from gridcast.operators.clean import KINDS
 from gridcast.plans.checkpoint import materialize
+from gridcast.sources.tables import path_exists
 
 SERIES = ("demand", "supply")
 CSV_COLUMNS = ("publishTime", "startTime", "value", "area_id")
@@ -43,13 +44,6 @@ def write_csv_tree(long: DataFrame, base: str) -> list[tuple[str, str]]:
     return present
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 def scan_csv_tree(spark: SparkSession, base: str) -> DataFrame:
     """All feed rows under ``base`` with series and kind taken from each file's path.
 
@@ -57,7 +51,7 @@ def scan_csv_tree(spark: SparkSession, base: str) -> DataFrame:
     not carry the expected columns (for instance lacks ``value``).
     """
     leaves = [(s, k, _leaf(base, s, k)) for s in SERIES for k in KINDS]
-    present = [(s, k, p) for s, k, p in leaves if _exists(spark, p)]
+    present = [(s, k, p) for s, k, p in leaves if path_exists(spark, p)]
     if not present:
         raise MissingFeedFilesError(f"no feed CSV under {base}")
     raw = (spark.read.schema(_TEXT_SCHEMA).option("header", True)

@@ -66,3 +66,19 @@ def read_feeds(spark: SparkSession, base_dir: str,
 
 def feeds_subset(tables: Mapping[str, DataFrame], names: Iterable[str]) -> dict[str, DataFrame]:
     return {n: tables[n] for n in names if n in tables}
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists on its (Hadoop-compatible) file system."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))
+
+
+def table_glob(base_dir: str, name: str) -> str:
+    """A path matching table ``name`` stored as one file or as a folder of part files.
+
+    File stream sources need a folder or a glob; the glob form covers both layouts.
+    """
+    return f"{base_dir.rstrip('/')}/{{{name}}}.parquet"
