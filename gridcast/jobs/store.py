@@ -37,7 +37,9 @@ def build_store(long: DataFrame, path: str) -> None:
 
 
 def read_store(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(STORE_SCHEMA).parquet(path).select(*LONG_COLUMNS)
+    """The stored periods: series, kind, area_id, startTime, publishTime, value."""
+    return spark.read.schema(STORE_SCHEMA).parquet(path).select(
+        "series", "kind", "area_id", "startTime", "publishTime", "value")
 
 
 def merge_into_store(spark: SparkSession, path: str, new_rows: DataFrame) -> None:
