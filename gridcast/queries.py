@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from gridcast.operators import analysis, clean, correction, dayahead, features, profile, stats
 from gridcast.operators import regression, selection, splits
 from gridcast.operators.features import CANDIDATE_FEATURES
-from gridcast.jobs import landing, store
+from gridcast.jobs import landing, report, store
 from gridcast.operators import backfill
 from gridcast.session import scratch_path
 from gridcast.sources import csv_tree, payloads
@@ -417,3 +417,9 @@ def streaming_hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
                                       f"{base}/table", f"{base}/latest", f"{base}/checkpoint",
                                       available_now=True))
     return feeds.read_profile(spark, f"{base}/table")
+
+
+# ---- report ----------------------------------------------------------------------------
+
+def fundamentals_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return report.fundamentals_report(wide_feed(spark, data_dir))
