@@ -8,26 +8,35 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Accepted publication/start time layouts: 2025-01-31T17:30:00Z,
-# 2025-01-31T17:30:00.000Z and 2025-01-31 17:30:00+00:00.  Anything else,
-# including other offsets and impossible dates, parses to null.
-TIME_SHAPE = (r"^\d{4}-\d{2}-\d{2}(T\d{2}:\d{2}:\d{2}(\.\d{3})?Z"
-              r"| \d{2}:\d{2}:\d{2}\+00:00)$")
-_TIME_PATTERN = "yyyy-MM-dd[' ']['T']HH:mm:ss[.SSS]XXX"
+# 2025-01-31T17:30:00.000Z and 2025-01-31 17:30:00+00:00, written as digit
+# masks (# for an ASCII digit).  Anything else, including other offsets and
+# impossible dates, parses to null.
+TIME_MASKS = ("####-##-##T##:##:##Z", "####-##-##T##:##:##.###Z")
+OFFSET_MASK = "####-##-## ##:##:##+##:##"
+UTC_OFFSET = "+00:00"
 
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def time_layout_ok(c) -> Column:
+    """True when the text has one of the accepted layouts, digit for digit."""
+    c = _col(c)
+    mask = F.translate(c, "0123456789", "##########")
+    return mask.isin(*TIME_MASKS) | ((mask == OFFSET_MASK) & F.endswith(c, F.lit(UTC_OFFSET)))
+
+
 def parse_utc(c) -> Column:
     """Parse a raw feed time string to a UTC timestamp; bad text gives null.
 
-    The shape check runs first so the lenient optional sections of the
-    pattern cannot accept mixed layouts; the explicit offset in every accepted
-    layout makes the result independent of the session time zone.
+    The layout check pins the text to the accepted forms, so Spark's native
+    string-to-timestamp cast (much cheaper than a pattern parser) cannot
+    accept anything looser; every accepted form carries an explicit UTC
+    designator, so the result does not depend on the session time zone.
     """
     c = _col(c)
-    return F.when(c.rlike(TIME_SHAPE), F.try_to_timestamp(c, F.lit(_TIME_PATTERN)))
+    return F.when(time_layout_ok(c), c.try_cast("timestamp"))
 
 
 def utc_date(c) -> Column:

@@ -51,3 +51,52 @@ def test_t_p_value_edges():
     assert t_two_sided_p_value(0.0, 3) == pytest.approx(1.0)
     assert t_two_sided_p_value(None, 3) is None
     assert t_two_sided_p_value(1.0, 0) is None
+
+
+def _reference_parse(text):
+    import datetime as dt
+    import re
+
+    layouts = ((r"\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z", "%Y-%m-%dT%H:%M:%SZ"),
+               (r"\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{3}Z", "%Y-%m-%dT%H:%M:%S.%fZ"),
+               (r"\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\+00:00", "%Y-%m-%d %H:%M:%S+00:00"))
+    for shape, fmt in layouts:
+        if text is not None and re.fullmatch(shape, text, flags=re.ASCII):
+            try:
+                return dt.datetime.strptime(text, fmt)
+            except ValueError:
+                return None
+    return None
+
+
+def test_parse_utc_matches_reference_on_mutations(spark):
+    import random
+
+    from pyspark.sql import functions as F
+
+    from gridcast.functions.times import parse_utc
+
+    rng = random.Random(11)
+    seeds = ["2025-01-31T17:30:00Z", "2025-01-31T17:30:00.123Z", "2025-01-31 17:30:00+00:00",
+             "2024-02-29T23:59:59Z", "2025-02-29T00:00:00Z", "0001-01-01T00:00:00Z"]
+    chars = "0123456789-:T Z.+ab/"
+    texts = [None, ""]
+    for _ in range(20000):
+        s = list(rng.choice(seeds))
+        for _ in range(rng.choice([0, 1, 1, 2])):
+            pos = rng.randrange(len(s) + 1)
+            op = rng.random()
+            if op < 0.5 and pos < len(s):
+                s[pos] = rng.choice(chars)
+            elif op < 0.75:
+                s.insert(pos, rng.choice(chars))
+            elif pos < len(s):
+                del s[pos]
+        text = "".join(s)
+        # Python's datetime has no year 0, so such texts cannot be collected and compared
+        if not text.startswith("0000"):
+            texts.append(text)
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = {r["t"]: r["ts"] for r in df.select("t", parse_utc("t").alias("ts")).collect()}
+    for t in texts:
+        assert got[t] == _reference_parse(t), t
