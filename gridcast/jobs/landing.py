@@ -23,7 +23,8 @@ from gridcast.plans.joins import is_small, join_small
 LANDED = "_landed"
 # times in the CSV copy: UTC with milliseconds, e.g. 2025-11-10T00:30:00.000Z
 CSV_TIME = "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"
-DAY_BATCH = 7
+# request days landed per batch: the unit a stopped backfill resumes from
+DAY_BATCH = 31
 # the number of request days of one backfill is bounded by its calendar range
 MAX_PENDING_DAYS = 100_000
 
@@ -40,7 +41,7 @@ def landed_days(spark: SparkSession, out_dir: str) -> DataFrame:
         return spark.createDataFrame([], "request_day date")
 
 
-def _write_day_batch(feeds: DataFrame, out_dir: str) -> None:
+def _write_day_batch(feeds: DataFrame, days: DataFrame, out_dir: str) -> None:
     rows = feeds.withColumn("feed", F.concat_ws("_", "series", "kind"))
     cols = [c for c in FEED_COLUMNS if c != "request_day"]
     parquet_dir, csv_dir = _join(out_dir, "parquet"), _join(out_dir, "csv")
@@ -48,7 +49,6 @@ def _write_day_batch(feeds: DataFrame, out_dir: str) -> None:
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("feed", "request_day").parquet(parquet_dir))
     # the CSV copy is made from the Parquet just written instead of recomputing the feeds
-    days = rows.select("request_day").distinct()
     written = join_small(rows.sparkSession.read.parquet(parquet_dir), days, "request_day",
                          how="left_semi")
     (written.select("feed", "request_day", *cols)
@@ -77,7 +77,7 @@ def land_backfill(spark: SparkSession, payloads: DataFrame, datasets: DataFrame,
         batch_df = spark.createDataFrame([(d,) for d in batch], "request_day date")
         chosen = join_small(payloads, batch_df, "request_day", how="left_semi")
         feeds = backfill_feeds(chosen, datasets)
-        _write_day_batch(feeds, out_dir)
+        _write_day_batch(feeds, batch_df, out_dir)
         batch_df.write.mode("append").parquet(_join(out_dir, LANDED))
         done.extend(batch)
     return done

@@ -44,7 +44,9 @@ def read_store(spark: SparkSession, path: str) -> DataFrame:
 
 def merge_into_store(spark: SparkSession, path: str, new_rows: DataFrame) -> None:
     """Merge long rows into the store so the latest publication of every period wins."""
-    new = new_rows.select(*LONG_COLUMNS).where(F.col("startTime").isNotNull())
+    # written once: the dates, the size check and the union then reuse it, and a
+    # retried merge reads the same new rows
+    new = materialize(new_rows.select(*LONG_COLUMNS).where(F.col("startTime").isNotNull()))
     dates = new.select(utc_date("startTime").alias("settlement_date")).distinct()
     current = spark.read.schema(STORE_SCHEMA).parquet(path)
     touched = join_small(current, dates, "settlement_date", how="left_semi").select(*LONG_COLUMNS)

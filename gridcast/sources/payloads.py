@@ -48,24 +48,35 @@ def body_shape(body: Column, v: Column) -> Column:
             .otherwise(F.lit("scalar")))
 
 
-def body_records(v: Column, shape: Column) -> Column:
-    """The records of a parsed body as ``array<map<string,string>>`` (null for no records)."""
-    as_array = F.try_variant_get(v, "$", RECORD_LAYOUT)
-    in_data = F.try_variant_get(v, "$.data", RECORD_LAYOUT)
-    has_data = F.array_contains(F.map_keys(F.try_variant_get(v, "$", "map<string,variant>")),
-                                F.lit("data"))
-    cols = F.try_variant_get(v, "$", COLUMNAR_LAYOUT)
+def _columnar_records(cols: Column) -> Column:
+    """Records of an object of equal-length arrays: record i takes element i of each."""
     n = F.aggregate(F.map_values(cols), F.lit(0),
                     lambda acc, a: F.greatest(acc, F.coalesce(F.size(a), F.lit(0))))
     keys = F.map_keys(cols)
-    columnar = F.when(n > 0, F.transform(
+    return F.when(n > 0, F.transform(
         F.sequence(F.lit(0), n - 1),
         lambda i: F.map_from_arrays(keys, F.transform(F.map_values(cols),
                                                       lambda a: F.get(a, i))))
     ).otherwise(F.array().cast(RECORD_LAYOUT))
-    return (F.when(shape == "array", as_array)
-            .when((shape == "object") & has_data, in_data)
-            .when(shape == "object", columnar))
+
+
+def with_records(shaped: DataFrame) -> DataFrame:
+    """Add ``_records`` (``array<map<string,string>>``, null for no records) to shaped payloads.
+
+    The data-key test is a path lookup, and the columnar layout is cast only
+    for objects without a data key, in its own projection, so bodies of the
+    other shapes never pay for it.
+    """
+    v = F.col("_v")
+    has_data = F.try_variant_get(v, "$.data", "variant").isNotNull()
+    typed = shaped.withColumn("_has_data", (F.col("shape") == "object") & has_data)
+    typed = typed.withColumn("_cols", F.when(
+        (F.col("shape") == "object") & ~F.col("_has_data"),
+        F.try_variant_get(v, "$", COLUMNAR_LAYOUT)))
+    records = (F.when(F.col("shape") == "array", F.try_variant_get(v, "$", RECORD_LAYOUT))
+               .when(F.col("_has_data"), F.try_variant_get(v, "$.data", RECORD_LAYOUT))
+               .when(F.col("shape") == "object", _columnar_records(F.col("_cols"))))
+    return typed.withColumn("_records", records).drop("_has_data", "_cols")
 
 
 def with_shape(payloads: DataFrame) -> DataFrame:
@@ -95,11 +106,10 @@ def payload_records(payloads: DataFrame) -> DataFrame:
     again under their own ``payload_id``.
     """
     keep = [c for c in payloads.columns if c != "body"]
-    shaped = with_shape(payloads)
-    with_records = shaped.select(*keep, body_records(F.col("_v"), F.col("shape")).alias("_records"))
+    recorded = with_records(with_shape(payloads)).select(*keep, "_records")
     # the outer form keeps the optimizer from copying the parse into an inferred
     # "non-empty array" filter below the generator; empty bodies give a null position
-    exploded = with_records.select(*keep, F.posexplode_outer("_records").alias("rec_no", "rec"))
+    exploded = recorded.select(*keep, F.posexplode_outer("_records").alias("rec_no", "rec"))
     return exploded.where(F.col("rec_no").isNotNull())
 
 

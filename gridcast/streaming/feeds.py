@@ -159,11 +159,22 @@ def read_latest(spark: SparkSession, path: str) -> DataFrame:
 
 # ---- jobs --------------------------------------------------------------------------------
 
+def _persisted(sink: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
+    """Run ``sink`` on a cached micro-batch, which it reads more than once."""
+    def run(batch: DataFrame, batch_id: int) -> None:
+        held = batch.persist()
+        try:
+            sink(held, batch_id)
+        finally:
+            held.unpersist()
+    return run
+
+
 def _start(spark: SparkSession, df: DataFrame, sink: Callable[[DataFrame, int], None],
            checkpoint: str, available_now: bool) -> StreamingQuery:
     if spark.conf.get(_STATE_STORE[0], None) is None:
         spark.conf.set(*_STATE_STORE)
-    writer = (df.writeStream.outputMode("update").foreachBatch(sink)
+    writer = (df.writeStream.outputMode("update").foreachBatch(_persisted(sink))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
