@@ -40,18 +40,26 @@ def sum_components(fuel: DataFrame) -> DataFrame:
     Rows whose times do not parse are left out; null and NaN generation add
     nothing and an all-null group sums to 0; a repeated fuel row is summed and
     counted each time.
+
+    The rows are first summed per raw time text, so only one text per period
+    and publication is parsed instead of one per fuel type; a second
+    aggregation on the parsed times then merges texts that spell the same
+    instant differently.  Sums and counts compose, so the result is the same.
     """
     require_columns(fuel, ["area_id", "publishTime", "startTime", "generation"], "fuel_generation")
-    parsed = fuel.select(
+    by_text = fuel.groupBy("area_id", "publishTime", "startTime").agg(
+        F.sum(nan_to_null("generation")).alias("_sum"),
+        F.count(F.lit(1)).alias("_rows"))
+    parsed = by_text.select(
         "area_id",
         parse_utc("publishTime").alias("publishTime"),
         parse_utc("startTime").alias("startTime"),
-        nan_to_null("generation").alias("generation"),
+        "_sum", "_rows",
     ).where(F.col("area_id").isNotNull() & F.col("publishTime").isNotNull()
             & F.col("startTime").isNotNull())
     return parsed.groupBy("area_id", "publishTime", "startTime").agg(
-        F.coalesce(F.sum("generation"), F.lit(0.0)).alias("value"),
-        F.count(F.lit(1)).alias("n_rows"),
+        F.coalesce(F.sum("_sum"), F.lit(0.0)).alias("value"),
+        F.sum("_rows").cast("bigint").alias("n_rows"),
     )
 
 
