@@ -32,7 +32,10 @@ def _leaf(base: str, series: str, kind: str) -> str:
 
 
 def write_csv_tree(long: DataFrame, base: str) -> list[tuple[str, str]]:
-    """Write long feed rows as one CSV data set per present (series, kind); returns them."""
+    """Write long feed rows as one CSV data set per present (series, kind); returns them.
+
+    An existing data set is left alone and the write fails, so a tree is never replaced.
+    """
     rows = materialize(long.select("series", "kind", *CSV_COLUMNS))
     present = [(r["series"], r["kind"]) for r in rows.select("series", "kind").distinct().collect()]
     for series, kind in present:
@@ -40,7 +43,7 @@ def write_csv_tree(long: DataFrame, base: str) -> list[tuple[str, str]]:
         (part.select(F.date_format("publishTime", CSV_TIME).alias("publishTime"),
                      F.date_format("startTime", CSV_TIME).alias("startTime"),
                      "value", "area_id")
-         .write.mode("overwrite").option("header", True).csv(_leaf(base, series, kind)))
+         .write.mode("errorifexists").option("header", True).csv(_leaf(base, series, kind)))
     return present
 
 

@@ -124,5 +124,5 @@ def write_canned_responses(responses: DataFrame, root: str) -> None:
     """Store responses where :class:`FolderTransport` finds them (one per request key)."""
     (responses.select("dataset_code", "area_id", "request_day", "http_status", "body")
      .repartition("dataset_code", "area_id", "request_day")
-     .write.mode("overwrite").partitionBy("dataset_code", "area_id", "request_day")
+     .write.mode("errorifexists").partitionBy("dataset_code", "area_id", "request_day")
      .parquet(root))
