@@ -3,11 +3,55 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridcast.llm import near_duplicates as near
+from gridcast.llm.decontamination import benchmark_leaks
+from gridcast.llm.mixing import language_examples, mixed_rates
+from gridcast.llm.nearest_vectors import nearest_vectors
+from gridcast.llm.quality import quality_scores
+from gridcast.llm.sharding import shard_by_bytes
+from gridcast.llm.toxicity import toxicity_scores
 from gridcast.sources.tables import read_table
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's near-duplicate group over 4-word shingles at a similarity of 0.8."""
     return near.near_duplicates(read_table(spark, data_dir, "documents"), near.Likeness(words=4))
+
+
+def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity score and prediction."""
+    return toxicity_scores(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
+def quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality score and prediction."""
+    return quality_scores(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
+def byte_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place in 24 shards of near-equal bytes."""
+    placed = shard_by_bytes(read_table(spark, data_dir, "documents"), 24)
+    return placed.select(
+        "doc_id", "size", F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
+        F.lit("bytes").alias("law"), "shard", F.col("slot").cast("bigint").alias("slot"),
+        F.lit(None).cast("int").alias("grown_shard"))
+
+
+def language_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rates that give every language an equal share of tokens, by predicted language."""
+    documents = read_table(spark, data_dir, "documents")
+    rated = mixed_rates(documents, language_examples(documents, read_table(spark, data_dir, "labels")))
+    return rated.select("doc_id", "tokens", "domain_share", "rate")
+
+
+def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document that holds a benchmark passage, with the passage and its place."""
+    return benchmark_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 5 nearest embeddings of every fiftieth vector."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return nearest_vectors(vectors, vectors.where(F.col("vec_id") % 50 == 0))

@@ -18,10 +18,13 @@ import pyarrow.compute as pc
 # Bytes handled at a time: bounds the temporary arrays (about 40 bytes per text byte).
 CHUNK_BYTES = 1 << 20
 
-_SPACE = np.zeros(256, dtype=bool)
-_SPACE[[9, 10, 11, 12, 13, 32]] = True
+SPACE = np.zeros(256, dtype=bool)
+SPACE[[9, 10, 11, 12, 13, 32]] = True
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
+# bytes that are no part of a word made of letters (bytes above 127 belong to other alphabets)
+NO_LETTER = np.ones(256, dtype=bool)
+NO_LETTER[[*range(65, 91), *range(97, 123), *range(128, 256)]] = False
 _BYTE_CODE = np.random.default_rng(20).integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
 
 _BASE = 0x9E3779B97F4A7C15
@@ -86,14 +89,15 @@ def byte_codes(data: np.ndarray) -> np.ndarray:
     return _BYTE_CODE[data]
 
 
-def words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def words(data: np.ndarray, bounds: np.ndarray,
+          gaps: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Word hashes, their start and end bytes, and each document's first word index.
 
     ``bounds`` are offsets into ``data`` starting at 0; the last result has
-    one entry more than there are documents.
+    one entry more than there are documents.  ``gaps`` marks the bytes between words.
     """
     data = LOWER[data]
-    solid = ~_SPACE[data]
+    solid = ~gaps[data]
     first = solid.copy()
     first[1:] &= ~solid[:-1]
     last = solid.copy()
