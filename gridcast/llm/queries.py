@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcast.llm import near_duplicates as near
 from gridcast.llm.decontamination import benchmark_leaks
 from gridcast.llm.mixing import language_examples, mixed_rates
 from gridcast.llm.nearest_vectors import nearest_vectors
+from gridcast.llm.private_data import KINDS, private_spans
 from gridcast.llm.quality import quality_scores
+from gridcast.llm.repeated_passages import without_repeated_passages
 from gridcast.llm.sharding import shard_by_bytes
+from gridcast.llm.token_store import read_tokens, write_tokens
 from gridcast.llm.toxicity import toxicity_scores
+from gridcast.session import scratch_path
 from gridcast.sources.tables import read_table
 
 
@@ -55,3 +61,46 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 5 nearest embeddings of every fiftieth vector."""
     vectors = read_table(spark, data_dir, "embeddings")
     return nearest_vectors(vectors, vectors.where(F.col("vec_id") % 50 == 0))
+
+
+def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place, length and checksum in token files, as read back from them.
+
+    The tokenizer is byte_bpe_50k.json in the folder that TOKENIZER_DIR names.
+    """
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
+        definition = f.read()
+    folder = scratch_path(spark, "tokens")
+    write_tokens(read_table(spark, data_dir, "documents"), definition, 2, folder)
+    return read_tokens(spark, folder).select("doc_id", "start", "n_tokens",
+                                             F.crc32("ids").alias("ids_crc32"))
+
+
+def _places(column: str, kind: str | None = None) -> Column:
+    """kind, start and end of the spans in a column; the kind is theirs unless given."""
+    return F.transform(column, lambda s: F.struct(
+        (F.lit(kind) if kind else s["kind"]).alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
+
+
+def _listed(spans: Column) -> Column:
+    """kind:start:end of every span, by kind and start, joined by commas."""
+    order = F.array(*[F.lit(k) for k in KINDS])
+    placed = F.array_sort(F.transform(spans, lambda s: F.struct(
+        F.array_position(order, s["kind"]).alias("k"), s["start"].alias("start"), s["end"].alias("end"))))
+    return F.array_join(F.transform(placed, lambda s: F.concat_ws(
+        ":", F.get(order, s["k"].cast("int") - 1), s["start"], s["end"])), ",")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's personal data: base spans counted by kind and hashed, and all spans."""
+    found = private_spans(read_table(spark, data_dir, "documents"))
+    base = F.concat(*[_places(k, k) for k in KINDS])
+    return found.select(
+        "doc_id", *[F.size(k).cast("bigint").alias(f"n_{k}") for k in KINDS],
+        F.sha2(_listed(base).cast("binary"), 256).alias("base_sha256"),
+        _listed(F.concat(base, _places("added"))).alias("spans"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What remains of every document without the 200-byte strings that occur elsewhere too."""
+    return without_repeated_passages(read_table(spark, data_dir, "documents")).drop("kept")
