@@ -1,7 +1,8 @@
 """Toxicity by the nearest labelled examples under exact TF-IDF cosine.
 
-The vocabulary is the set of words whose presence depends on the label beyond
-chance (a likelihood-ratio test over the labelled sample).  Document
+The vocabulary is the set of words that mark toxic examples: at least ``LIFT``
+times as often toxic as the average, and beyond chance (a likelihood-ratio test
+over the distinct texts of the labelled sample).  Document
 frequencies are counted over the whole corpus.  The labelled examples form an
 inverted index whose posting lists are cut into blocks of examples, each with
 the largest weight of every term, so a search skips blocks that cannot reach
@@ -32,6 +33,7 @@ EXAMPLES = 20_000
 TERMS = 1_000
 # least likelihood ratio of a term (about one in 100,000 words passes by chance)
 RATIO = 20.0
+LIFT = 3.0
 NEIGHBOURS = 15
 EVIDENCE = 3
 BLOCK = 64
@@ -57,7 +59,8 @@ def _term_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def vocabulary(sample: DataFrame) -> np.ndarray:
-    """The sorted hashes of the words that tell toxic from other examples."""
+    """The sorted hashes of the words that mark toxic examples."""
+    sample = sample.dropDuplicates(["text"])
     total = sample.agg(F.count("*").alias("n"), F.sum("toxic").alias("t")).first()
     if not total["n"] or not total["t"] or total["t"] == total["n"]:
         return np.zeros(0, dtype=np.uint64)
@@ -71,7 +74,7 @@ def vocabulary(sample: DataFrame) -> np.ndarray:
     a, m = F.col("a"), F.col("n")
     ratio = 2 * (part(a, m * t / n) + part(m - a, m * (n - t) / n)
                  + part(t - a, (n - m) * t / n) + part(n - t - m + a, (n - m) * (n - t) / n))
-    rows = (counted.where((m > 2) & (m < n)).withColumn("ratio", ratio).where(F.col("ratio") > RATIO)
+    rows = (counted.where((m > 2) & (m < n) & (a / m >= LIFT * t / n)).withColumn("ratio", ratio).where(F.col("ratio") > RATIO)
             .orderBy(F.desc("ratio"), "term").limit(TERMS).select("term").collect())
     return np.sort(np.array([r["term"] for r in rows], dtype=np.int64).view(np.uint64))
 
