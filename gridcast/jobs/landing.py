@@ -4,8 +4,9 @@ Each feed (``<series>_<kind>``) is written under ``<out>/parquet/feed=<name>/
 request_day=<day>/`` and the same rows as CSV with a header under
 ``<out>/csv/...``.  Writes use dynamic partition overwrite, so re-landing a
 day replaces exactly that day.  Days are landed in batches and each finished
-batch is recorded in ``<out>/_landed``; a backfill stopped part-way resumes
-with the request days not yet recorded and ends with the same tables.
+batch is recorded in ``<out>/_landed`` with a mark of the responses it was made
+from.  A later run lands the days that are not recorded with the responses they
+have now, so a stopped backfill resumes and a late response lands its day again.
 """
 
 from __future__ import annotations
@@ -18,15 +19,13 @@ from pyspark.sql.utils import AnalysisException
 
 from gridcast.functions.times import parse_utc
 from gridcast.operators.backfill import FEED_COLUMNS, backfill_feeds
-from gridcast.plans.joins import is_small, join_small
 
 LANDED = "_landed"
 # times in the CSV copy: UTC with milliseconds, e.g. 2025-11-10T00:30:00.000Z
 CSV_TIME = "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"
 # request days landed per batch: the unit a stopped backfill resumes from
 DAY_BATCH = 31
-# the number of request days of one backfill is bounded by its calendar range
-MAX_PENDING_DAYS = 100_000
+LANDED_SCHEMA = "request_day date, responses bigint, mark bigint, landed_at timestamp"
 
 
 def _join(base: str, *parts: str) -> str:
@@ -34,23 +33,25 @@ def _join(base: str, *parts: str) -> str:
 
 
 def landed_days(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Request days whose feeds are fully landed in ``out_dir`` (empty when none)."""
+    """The last landing of every request day in ``out_dir``: request_day, responses and mark."""
     try:
-        return spark.read.parquet(_join(out_dir, LANDED)).select("request_day").distinct()
+        rows = spark.read.schema(LANDED_SCHEMA).parquet(_join(out_dir, LANDED))
     except AnalysisException:
-        return spark.createDataFrame([], "request_day date")
+        return spark.createDataFrame([], "request_day date, responses bigint, mark bigint")
+    return rows.groupBy("request_day").agg(
+        F.max_by(F.struct("responses", "mark"), "landed_at").alias("last")).select(
+        "request_day", "last.responses", "last.mark")
 
 
 def _write_day_batch(feeds: DataFrame, days: DataFrame, out_dir: str) -> None:
     rows = feeds.withColumn("feed", F.concat_ws("_", "series", "kind"))
     cols = [c for c in FEED_COLUMNS if c != "request_day"]
     parquet_dir, csv_dir = _join(out_dir, "parquet"), _join(out_dir, "csv")
-    (rows.repartition("feed", "request_day").select("feed", "request_day", *cols)
+    (rows.hint("rebalance", "feed", "request_day").select("feed", "request_day", *cols)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("feed", "request_day").parquet(parquet_dir))
     # the CSV copy is made from the Parquet just written instead of recomputing the feeds
-    written = join_small(rows.sparkSession.read.parquet(parquet_dir), days, "request_day",
-                         how="left_semi")
+    written = rows.sparkSession.read.parquet(parquet_dir).join(days, "request_day", "left_semi")
     (written.select("feed", "request_day", *cols)
      .withColumn("startTime", F.date_format("startTime", CSV_TIME))
      .withColumn("publishTime", F.date_format("publishTime", CSV_TIME))
@@ -62,24 +63,25 @@ def land_backfill(spark: SparkSession, payloads: DataFrame, datasets: DataFrame,
                   resume: bool = True, days_per_batch: int = DAY_BATCH) -> list:
     """Land the backfilled feeds of ``payloads`` into ``out_dir``; returns the days landed now.
 
-    With ``resume`` the days already recorded as landed are skipped; without
+    With ``resume`` the days last landed from the same responses are skipped; without
     it every day present in the payloads is written again (overwriting).
     """
-    pending = payloads.select("request_day").distinct()
+    pending = payloads.groupBy("request_day").agg(
+        F.count("*").alias("responses"),
+        F.sum(F.pmod(F.xxhash64("payload_id", "body"), F.lit(1 << 31))).alias("mark"))
     if resume:
-        pending = pending.join(landed_days(spark, out_dir), "request_day", "left_anti")
-    if not is_small(pending, MAX_PENDING_DAYS):
-        raise ValueError("more pending request days than one backfill may span")
-    days = sorted(r["request_day"] for r in pending.collect())
+        pending = pending.join(landed_days(spark, out_dir), ["request_day", "responses", "mark"], "left_anti")
+    days = sorted(tuple(r) for r in pending.collect())
     done = []
     for i in range(0, len(days), days_per_batch):
         batch = days[i:i + days_per_batch]
-        batch_df = spark.createDataFrame([(d,) for d in batch], "request_day date")
-        chosen = join_small(payloads, batch_df, "request_day", how="left_semi")
+        batch_df = spark.createDataFrame(batch, "request_day date, responses bigint, mark bigint")
+        chosen = payloads.join(batch_df, "request_day", "left_semi")
         feeds = backfill_feeds(chosen, datasets)
         _write_day_batch(feeds, batch_df, out_dir)
-        batch_df.write.mode("append").parquet(_join(out_dir, LANDED))
-        done.extend(batch)
+        batch_df.withColumn("landed_at", F.current_timestamp()).write.mode("append").parquet(
+            _join(out_dir, LANDED))
+        done.extend(day for day, _, _ in batch)
     return done
 
 

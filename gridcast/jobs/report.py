@@ -18,11 +18,13 @@ from gridcast.operators import features, profile, stats
 from gridcast.plans.checkpoint import materialize
 
 REPORT_COLUMNS = ("section", "series", "area_id", "bucket", "metric", "value")
+# columns that only order a section's rows
+ORDERING = ("stat_order",)
 
 
 def _long(section: str, df: DataFrame, bucket: list[str]) -> DataFrame:
     """Unpivot the numeric columns of ``df`` into metric/value rows of one section."""
-    skip = {"series", "area_id", *bucket}
+    skip = {"series", "area_id", *bucket, *ORDERING}
     metrics = [f.name for f in df.schema.fields
                if f.name not in skip and isinstance(f.dataType, NumericType)]
     label = (F.concat_ws("|", *[F.col(c).cast("string") for c in bucket]) if bucket
@@ -48,9 +50,9 @@ def fundamentals_report(wide: DataFrame) -> DataFrame:
         ("rolling_trend", features.rolling_trend(wide).select(
             "series", "area_id", "startTime", "actual_mean_7d", "actual_std_7d",
             "forecast_mean_7d", "forecast_std_7d"), ["startTime"]),
-        ("anomalies", features.anomalies(zscores), ["startTime"]),
-        ("welch_ttests", stats.welch_ttests(segments), ["test"]),
-        ("spearman_correlations", stats.spearman_correlations(segments), ["pair"]),
+        ("anomalies", features.anomalies(zscores), ["startTime", "baseline"]),
+        ("welch_ttests", stats.welch_ttests(segments), ["test", "label"]),
+        ("spearman_correlations", stats.spearman_correlations(segments), ["pair", "direction", "significance"]),
     ]
     parts = []
     for name, df, bucket in sections:

@@ -75,3 +75,10 @@ def region_accuracy(wide: DataFrame, areas: DataFrame) -> DataFrame:
     return pairs.groupBy("series", "region").agg(
         F.count_distinct("area_id").alias("n_areas"), F.count(F.lit(1)).alias("n"),
         F.avg(F.abs(e)).alias("mae"), F.avg(e).alias("mean_error"))
+
+
+def national_totals(wide: DataFrame) -> DataFrame:
+    """Actual and forecast of every half-hour summed over the areas that have both."""
+    return (wide.where("actual IS NOT NULL AND forecast IS NOT NULL").groupBy("series", "startTime")
+            .agg(F.count("*").alias("n_areas"), F.sum("actual").alias("actual"),
+                 F.sum("forecast").alias("forecast")))

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from gridcast.functions.times import parse_utc
 from gridcast.operators.clean import latest_order_key
-from gridcast.plans.joins import join_small
 from gridcast.sources.payloads import payload_records, record_fields, with_shape
 from gridcast.sources.tables import require_columns
 
@@ -61,7 +60,7 @@ def request_plan(datasets: DataFrame, areas: DataFrame, first_day, last_day) ->
                         F.explode(F.sequence(_as_date(first_day), _as_date(last_day),
                                              F.expr("INTERVAL 1 DAY"))).alias("request_day"))
     catalog = datasets.select("dataset_code", "route", "time_param")
-    plan = join_small(days, catalog, on=None, how="cross")
+    plan = days.crossJoin(catalog)
     return plan.select("dataset_code", "area_id", "request_day", "route",
                        request_query(F.col("time_param"), F.col("request_day")).alias("query"))
 
@@ -95,7 +94,7 @@ def feed_records(payloads: DataFrame, datasets: DataFrame) -> DataFrame:
     records = payload_records(distinct_copies(payloads))
     catalog = datasets.select("dataset_code", "series", "kind", "sum_components",
                               F.col("value_field").alias("_value_field"))
-    joined = join_small(records, catalog, "dataset_code")
+    joined = records.join(catalog, "dataset_code")
     typed = record_fields(joined, F.col("_value_field"))
     return typed.select(
         "dataset_code", "series", "kind", F.col("sum_components").cast("boolean"),
@@ -127,8 +126,7 @@ def _latest_per_day(rows: DataFrame) -> DataFrame:
 def daily_actuals(payloads: DataFrame, datasets: DataFrame) -> DataFrame:
     """Latest actual reading per period within each fetched settlement day."""
     actual_codes = datasets.where(F.col("kind") == "actual").select("dataset_code")
-    records = join_small(feed_records(payloads, datasets), actual_codes, "dataset_code",
-                         how="left_semi")
+    records = feed_records(payloads, datasets).join(actual_codes, "dataset_code", "left_semi")
     latest = _latest_per_day(_summed_components(records))
     return latest.select("dataset_code", "area_id", "request_day", "startTime",
                          "publishTime", "value")

@@ -8,17 +8,19 @@ calls.  Jobs that also write (landing, stores, exports) live in
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcast.operators import analysis, clean, correction, dayahead, features, profile, stats
 from gridcast.operators import regression, selection, splits
 from gridcast.operators.features import CANDIDATE_FEATURES
-from gridcast.jobs import landing, report, store
+from gridcast.jobs import curated, landing, report, store
 from gridcast.operators import backfill
 from gridcast.session import scratch_path
 from gridcast.sources import csv_tree, payloads
-from gridcast.sources.tables import read_feeds, read_table
+from gridcast.sources.tables import path_exists, read_feeds, read_table
 from gridcast.streaming import feeds
 
 CANDIDATE = "lag_48"
@@ -89,10 +91,28 @@ def chronological_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def preprocess_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
-    wide = clean.with_settlement_period(wide_feed(spark, data_dir))
-    return splits.temporal_split(wide).select(
-        "series", "area_id", "startTime", "settlement_date", "settlement_period", "actual",
-        "forecast", "split")
+    """Write the curated tables to a new folder and return the wide one with its split."""
+    base = scratch_path(spark, "curated")
+    curated.write_curated(long_feed(spark, data_dir), base)
+    return spark.read.parquet(f"{base}/wide").select(*curated.WIDE_COLUMNS, "split")
+
+
+def saved_table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the wide, train and valid tables per series, one series only as CSV, and read them back."""
+    rows = preprocess_feeds(spark, data_dir)
+    base = scratch_path(spark, "saved")
+    present = []
+    for series, fmt in (("demand", "parquet"), ("supply", "csv")):
+        own = rows.where(F.col("series") == series)
+        for name, part in (("wide", own), *((s, own.where(F.col("split") == s)) for s in ("train", "valid"))):
+            curated.save_table(part, f"{base}/{series}", name, fmt)
+            if path_exists(spark, f"{base}/{series}/{name}.{fmt}"):
+                present.append(curated.scan_all_saved(spark, base, [series], [name]))
+    return reduce(DataFrame.unionByName, present)
+
+
+def national_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.national_totals(wide_feed(spark, data_dir))
 
 
 # ---- day-ahead selection ---------------------------------------------------------------
@@ -137,7 +157,9 @@ def lagged_forecast_error(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def engineer_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return engineered_feed(spark, data_dir)
+    """Write the engineered table to a new folder and return it."""
+    base = scratch_path(spark, "engineered")
+    return curated.write_engineered(wide_feed(spark, data_dir), base)
 
 
 def rolling_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -274,17 +296,21 @@ def forward_feature_selection(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- correction model ------------------------------------------------------------------
 
 def train_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    preds, _ = correction.train_and_score(engineered_feed(spark, data_dir))
-    return preds
+    """Fit, store and export the correction models in a new folder; returns the exported predictions."""
+    base = scratch_path(spark, "correction")
+    curated.train_and_export(engineered_feed(spark, data_dir), base)
+    return curated.read_predictions(spark, base)
 
 
 def model_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, model = correction.train_and_score(engineered_feed(spark, data_dir))
-    return model
+    """The coefficients as stored."""
+    base = scratch_path(spark, "models")
+    curated.write_model(correction.train_and_score(engineered_feed(spark, data_dir))[1], base)
+    return curated.read_model(spark, base)
 
 
 def model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    return correction.model_metrics(train_and_score(spark, data_dir))
+    return correction.model_metrics(correction.train_and_score(engineered_feed(spark, data_dir))[0])
 
 
 def one_hot_design(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -293,7 +319,7 @@ def one_hot_design(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recent_predictions(spark: SparkSession, data_dir: str, n: int = 2000) -> DataFrame:
     from pyspark.sql import Window
-    preds = train_and_score(spark, data_dir)
+    preds = correction.train_and_score(engineered_feed(spark, data_dir))[0]
     w = Window.partitionBy("series", "area_id").orderBy(F.col("startTime").desc())
     return preds.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= n).drop("_rn")
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridcast.functions.numeric import parse_reading
 from gridcast.functions.times import parse_utc
 from gridcast.operators.clean import KINDS
 from gridcast.plans.checkpoint import materialize
@@ -68,5 +69,5 @@ def scan_csv_tree(spark: SparkSession, base: str) -> DataFrame:
         F.col("area_id").try_cast("bigint").alias("area_id"),
         parse_utc("publishTime").alias("publishTime"),
         parse_utc("startTime").alias("startTime"),
-        F.col("value").try_cast("double").alias("value"),
+        parse_reading("value").alias("value"),
     )

@@ -21,10 +21,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridcast.functions.numeric import parse_reading
-from gridcast.plans.joins import join_small
 from gridcast.sources.tables import require_columns
 
 PAYLOAD_COLUMNS = ("payload_id", "dataset_code", "area_id", "request_day", "http_status", "body")
+BODY_END = "end of body"
 RECORD_LAYOUT = "array<map<string,string>>"
 COLUMNAR_LAYOUT = "map<string,array<string>>"
 
@@ -32,19 +32,14 @@ ROW_COLUMNS = ("payload_id", "rec_no", "dataset_code", "area_id", "publishTime",
                "settlementDate", "settlementPeriod", "fuelType", "value")
 
 
-def _closes(body: Column, bracket: str) -> Column:
-    # parse_json tolerates text after a complete value; a body must end with its container
-    return F.endswith(F.rtrim(body), F.lit(bracket))
-
-
 def body_shape(body: Column, v: Column) -> Column:
     """'null', 'malformed', 'scalar', 'array' or 'object' for a body and its parsed variant."""
     is_array = F.try_variant_get(v, "$", "array<variant>").isNotNull()
     is_object = F.try_variant_get(v, "$", "map<string,variant>").isNotNull()
     return (F.when(body.isNull(), F.lit("null"))
             .when(v.isNull(), F.lit("malformed"))
-            .when(is_array, F.when(_closes(body, "]"), F.lit("array")).otherwise(F.lit("malformed")))
-            .when(is_object, F.when(_closes(body, "}"), F.lit("object")).otherwise(F.lit("malformed")))
+            .when(is_array, F.lit("array"))
+            .when(is_object, F.lit("object"))
             .otherwise(F.lit("scalar")))
 
 
@@ -82,11 +77,18 @@ def with_records(shaped: DataFrame) -> DataFrame:
 def with_shape(payloads: DataFrame) -> DataFrame:
     """Add ``_v`` (the body parsed once) and ``shape``.
 
-    Separate projections keep the parse a single evaluation per row: the
-    optimizer does not inline an expensive expression into several uses.
+    The parser tolerates text after a complete value.  The body is therefore
+    parsed as the first of two array elements, and is well-formed if the second
+    is found right after it.  Separate projections keep the parse a single
+    evaluation per row: the optimizer does not inline an expensive expression
+    into several uses.
     """
     require_columns(payloads, PAYLOAD_COLUMNS, "api_payloads")
-    parsed = payloads.withColumn("_v", F.try_parse_json(F.col("body")))
+    framed = payloads.withColumn("_framed", F.try_parse_json(
+        F.concat(F.lit("["), F.col("body"), F.lit(f', "{BODY_END}"]'))))
+    ended = F.try_variant_get("_framed", "$[1]", "string") == BODY_END
+    parsed = framed.withColumn(
+        "_v", F.when(ended, F.try_variant_get("_framed", "$[0]", "variant"))).drop("_framed")
     return parsed.withColumn("shape", body_shape(F.col("body"), F.col("_v")))
 
 
@@ -131,12 +133,12 @@ def json_payload_rows(payloads: DataFrame, datasets: DataFrame) -> DataFrame:
     """Every record of every landed response with its dataset's reading as ``value``.
 
     ``datasets`` is the dataset catalog (dataset_code, value_field); it is
-    joined by dataset code, broadcast only while it stays a small catalog.
+    joined by dataset code.
     """
     require_columns(datasets, ["dataset_code", "value_field"], "feed_datasets")
     records = payload_records(payloads)
     catalog = datasets.select("dataset_code", F.col("value_field").alias("_value_field"))
-    joined = join_small(records, catalog, "dataset_code", how="left")
+    joined = records.join(catalog, "dataset_code", "left")
     typed = record_fields(joined, F.coalesce(F.col("_value_field"), F.lit("")))
     return typed.select(
         F.col("payload_id").cast("bigint"), F.col("rec_no").cast("int"), "dataset_code",

@@ -18,6 +18,7 @@ Landing appends; repeated fetches of one request are resolved downstream
 
 from __future__ import annotations
 
+import http.client
 import time
 import urllib.error
 import urllib.request
@@ -58,7 +59,7 @@ class HttpTransport:
                 status, body = err.code, err.read().decode("utf-8", errors="replace")
                 if status not in RETRY_STATUS:
                     return status, body
-            except (urllib.error.URLError, TimeoutError):
+            except (OSError, http.client.HTTPException):  # no answer, or dropped while reading
                 status, body = 0, None
             time.sleep(self.backoff * (2 ** attempt))
         return status, body
@@ -88,14 +89,14 @@ class FolderTransport:
 def fetch_requests(plan: DataFrame, transport, parallelism: int | None = None) -> DataFrame:
     """Perform every planned request; one response row per request.
 
-    ``parallelism`` is the number of tasks the plan is spread over (by
-    default the plan's own partitioning); each task fetches its requests in
-    turn, so it also bounds the number of concurrent requests.
+    ``parallelism`` is the number of tasks the plan is spread over, by default
+    the session's shuffle partitions; each task fetches its requests in turn,
+    so it also bounds the number of concurrent requests.
     """
     require_columns(plan, PLAN_COLUMNS, "request plan")
     rows = plan.select(*PLAN_COLUMNS)
-    if parallelism:
-        rows = rows.repartition(parallelism, "dataset_code", "area_id", "request_day")
+    tasks = parallelism or int(plan.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = rows.repartition(tasks, "dataset_code", "area_id", "request_day")
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -30,8 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 from gridcast.functions.numeric import nan_to_null
 from gridcast.functions.times import parse_utc, utc_date
 from gridcast.operators import clean, profile
-from gridcast.plans.checkpoint import materialize
-from gridcast.plans.joins import join_small
+from gridcast.plans.partitions import finish_pending, replace_partitions
 from gridcast.sources.tables import (FEED_TABLES, FEEDS_BY_TABLE, path_exists, require_columns,
                                      table_glob)
 
@@ -110,6 +109,10 @@ def period_versions(rows: DataFrame) -> DataFrame:
 
 # ---- result tables -----------------------------------------------------------------------
 
+DATES = ("settlement_date",)
+PROFILE_PARTS = 64
+
+
 def upsert_by_date(spark: SparkSession, path: str, schema: str, batch: DataFrame,
                    key: Sequence[str], order: Callable[[], Column]) -> None:
     """Merge ``batch`` into the date-partitioned table at ``path`` by ``key``.
@@ -123,17 +126,15 @@ def upsert_by_date(spark: SparkSession, path: str, schema: str, batch: DataFrame
     incoming = batch.withColumn("settlement_date", utc_date("startTime")) \
                     .select(*cols).withColumn("_incoming", F.lit(1))
     rows = incoming
+    finish_pending(spark, path, DATES, schema)
     if path_exists(spark, path):
         dates = incoming.select("settlement_date").distinct()
-        stored = join_small(spark.read.schema(schema).parquet(path), dates, "settlement_date",
-                            how="left_semi")
+        stored = spark.read.schema(schema).parquet(path).join(dates, "settlement_date", "left_semi")
         rows = stored.withColumn("_incoming", F.lit(0)).unionByName(incoming)
     others = [c for c in cols if c not in key]
     best = rows.groupBy(*key).agg(F.max(F.struct(order().alias("_o"), *others)).alias("_b"))
-    merged = materialize(best.select(*key, *[F.col(f"_b.{c}").alias(c) for c in others]))
-    (merged.select(*cols).repartition("settlement_date")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("settlement_date").parquet(path))
+    merged = best.select(*key, *[F.col(f"_b.{c}").alias(c) for c in others])
+    replace_partitions(merged.select(*cols), path, DATES)
 
 
 def _publication_order() -> Column:
@@ -153,6 +154,7 @@ def merge_latest(spark: SparkSession, path: str, versions: DataFrame) -> None:
 
 
 def read_latest(spark: SparkSession, path: str) -> DataFrame:
+    finish_pending(spark, path, DATES, LATEST_SCHEMA)
     return spark.read.schema(LATEST_SCHEMA).parquet(path).select(
         "series", "kind", "area_id", "startTime", "publishTime", "value")
 
@@ -222,6 +224,7 @@ def start_day_counts(spark: SparkSession, streams: Mapping[str, DataFrame], out:
 
 
 def read_day_counts(spark: SparkSession, path: str) -> DataFrame:
+    finish_pending(spark, path, DATES, COUNTS_SCHEMA + ", startTime timestamp")
     return spark.read.schema(COUNTS_SCHEMA).parquet(path).select(
         "series", "kind", "area_id", "settlement_date", "n_periods", "complete")
 
@@ -230,21 +233,25 @@ def refresh_hourly_profile(spark: SparkSession, latest_path: str, profile_path:
                            touched: DataFrame) -> None:
     """Recompute the hourly profile of the (series, area) pairs in ``touched``.
 
-    The profile table holds 24 rows per pair, so it is rewritten whole: the
-    untouched pairs' rows are kept and the touched pairs' rows recomputed from
-    their latest readings.
+    The pairs are dealt into ``PROFILE_PARTS`` partitions, of which only those
+    with touched pairs are rewritten: other pairs' rows are kept and the touched
+    pairs' rows recomputed from their latest readings.
     """
     pairs = touched.select("series", "area_id").distinct()
-    latest = join_small(read_latest(spark, latest_path), pairs, ["series", "area_id"],
-                        how="left_semi")
+    latest = read_latest(spark, latest_path).join(pairs, ["series", "area_id"], "left_semi")
     fresh = profile.hourly_profile(clean.pivot_wide(latest)).select(
         *[f.split(" ")[0] for f in PROFILE_SCHEMA.split(", ")])
     fresh = fresh.withColumn("hour", F.col("hour").cast("int"))
+    part = F.pmod(F.xxhash64("series", "area_id"), F.lit(PROFILE_PARTS)).cast("int")
+    fresh = fresh.withColumn("part", part)
+    schema = PROFILE_SCHEMA + ", part int"
+    finish_pending(spark, profile_path, ("part",), schema)
     if path_exists(spark, profile_path):
-        kept = spark.read.schema(PROFILE_SCHEMA).parquet(profile_path) \
-                    .join(pairs, ["series", "area_id"], "left_anti")
-        fresh = kept.unionByName(fresh)
-    materialize(fresh).write.mode("overwrite").parquet(profile_path)
+        kept = (spark.read.schema(schema).parquet(profile_path)
+                .join(pairs.select(part.alias("part")).distinct(), "part", "left_semi")
+                .join(pairs, ["series", "area_id"], "left_anti"))
+        fresh = kept.select(*fresh.columns).unionByName(fresh)
+    replace_partitions(fresh, profile_path, ("part",))
 
 
 def start_hourly_profile(spark: SparkSession, streams: Mapping[str, DataFrame], out: str,
@@ -260,9 +267,11 @@ def start_hourly_profile(spark: SparkSession, streams: Mapping[str, DataFrame],
 
 
 def read_profile(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(PROFILE_SCHEMA).parquet(path)
+    finish_pending(spark, path, ("part",), PROFILE_SCHEMA + ", part int")
+    return spark.read.schema(PROFILE_SCHEMA).parquet(path).drop("part")
 
 
 def read_totals(spark: SparkSession, path: str) -> DataFrame:
+    finish_pending(spark, path, DATES, TOTALS_SCHEMA)
     return spark.read.schema(TOTALS_SCHEMA).parquet(path).select(
         "area_id", "publishTime", "startTime", "value", "n_rows")

@@ -68,3 +68,14 @@ def test_empty_feed_writes_nothing(spark, landed, scratch_dir):
     landing.land_backfill(spark, only_demand, datasets, out)
     feeds = sorted(os.listdir(os.path.join(out, "parquet")))
     assert [f for f in feeds if f.startswith("feed=")] == ["feed=demand_actual"]
+
+
+def test_late_response_lands_its_day_again(spark, landed, scratch_dir):
+    payloads, datasets = landed
+    out = os.path.join(scratch_dir, "landing-late")
+    late = payloads.where("dataset_code = 'demand_outturn'")
+    landing.land_backfill(spark, payloads.where("dataset_code <> 'demand_outturn'"), datasets, out)
+    again = landing.land_backfill(spark, payloads, datasets, out)
+    assert again == sorted(r[0] for r in late.select("request_day").distinct().collect())
+    assert _same(landing.read_landed(spark, out), backfill.backfill_feeds(payloads, datasets))
+    assert landing.land_backfill(spark, payloads, datasets, out) == []

@@ -26,6 +26,10 @@ BODIES = {
     7: None,
     8: "null",
     9: '[{"nationalDemand": 1}] trailing',
+    10: '[{"nationalDemand": 7}]\n',
+    11: "503 Service Unavailable",
+    12: '{"data": [{"nationalDemand": 1}]}{"data": [{"nationalDemand": 2}]}',
+    13: "1] x",
 }
 DATASETS = [("demand_forecast", "nationalDemand"), ("fuel_generation", "generation")]
 
@@ -45,12 +49,14 @@ def datasets(spark):
 
 def test_quarantine_reasons(payloads):
     got = {r["payload_id"]: r["reason"] for r in payload_quarantine(payloads).collect()}
-    assert got == {5: "scalar", 6: "malformed", 7: "null", 8: "scalar", 9: "malformed"}
+    assert got == {5: "scalar", 6: "malformed", 7: "null", 8: "scalar", 9: "malformed",
+                   11: "malformed", 12: "malformed", 13: "malformed"}
 
 
 def test_records_of_every_shape(payloads, datasets):
     rows = {(r["payload_id"], r["rec_no"]): r for r in json_payload_rows(payloads, datasets).collect()}
-    assert sorted(rows) == [(1, 0), (1, 1), (2, 0), (2, 1), (3, 0), (3, 1)]
+    assert sorted(rows) == [(1, 0), (1, 1), (2, 0), (2, 1), (3, 0), (3, 1), (10, 0)]
+    assert rows[(10, 0)]["value"] == 7.0
     assert rows[(1, 0)]["value"] == 1234.0 and rows[(1, 0)]["settlementPeriod"] == 1
     assert rows[(1, 1)]["value"] == 1000.0 and rows[(1, 1)]["settlementPeriod"] == 2
     assert rows[(1, 1)]["settlementDate"] is None

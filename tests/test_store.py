@@ -3,6 +3,8 @@
 import datetime as dt
 import os
 
+import pytest
+
 from gridcast.jobs import store
 
 SCHEMA = "series string, kind string, area_id bigint, publishTime timestamp, startTime timestamp, value double"
@@ -49,3 +51,24 @@ def test_merge_laws(spark, scratch_dir):
     # periods without new rows are unchanged
     assert got[("demand", "actual", 1, T(2025, 1, 2, 0))] == (T(2025, 1, 2, 1), 20.0)
     assert got[("supply", "forecast", 1, T(2025, 1, 1, 0))] == (T(2024, 12, 31, 9), 5.0)
+
+
+def test_stop_between_removing_and_moving_a_date(spark, scratch_dir, monkeypatch):
+    from gridcast.plans import partitions
+
+    path = os.path.join(scratch_dir, "store-stopped")
+    store.build_store(_rows(spark, BASE), path)
+
+    def stop(_spark, _pending, table, *_args):
+        # what a stopped commit leaves: the old folder is gone, the new one not yet there
+        os.rename(os.path.join(table, "settlement_date=2025-01-01"), os.path.join(scratch_dir, "moved-away"))
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as m:
+        m.setattr(partitions, "_apply", stop)
+        with pytest.raises(KeyboardInterrupt):
+            store.merge_into_store(spark, path, _rows(spark, BATCH_A))
+    whole = _store_with(spark, scratch_dir, "store-not-stopped", [BATCH_A])
+    assert _table(spark, path) == whole
+    store.merge_into_store(spark, path, _rows(spark, BATCH_A))
+    assert _table(spark, path) == whole
