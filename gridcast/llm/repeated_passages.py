@@ -9,8 +9,9 @@ strings have equal anchors, and most neighbouring strings share one.  Anchors,
 about one in seventy bytes, are counted first:
 
 * an anchor that occurs once rules out all its strings;
-* an anchor that always stands in the same surroundings repeats all of them;
-* only the other anchors' strings are hashed and counted one by one.
+* an anchor that stands in the same surroundings again repeats all its strings;
+* only where the surroundings of a repeated anchor are unique, its strings are
+  hashed and compared one by one, with one example of each other surroundings.
 
 Strings are compared by 64-bit hashes.  Null, empty and shorter texts lose
 nothing; rows that are equal in doc_id and text are occurrences of their own.
@@ -23,10 +24,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridcast.llm.tables import written
+from gridcast.llm.tables import BROADCAST_IDS, written
 from gridcast.llm.texts import byte_codes, byte_column, chunks, running_hash, span_hash
 
 LENGTH = 200
@@ -94,17 +95,17 @@ def _placed_anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
     for batch in batches:
         rows = batch.column("row").to_numpy()
         for at, data, bounds in _each_chunk(batch):
-            doc, key, _, first, last = anchors(data, bounds)
+            doc, key, around, first, last = anchors(data, bounds)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(_signed(key)), pa.array(rows[at + doc]), pa.array(first.astype(np.int32)),
-                 pa.array(last.astype(np.int32))], ["anchor", "row", "first", "last"])
+                [pa.array(_signed(key)), pa.array(_signed(around)), pa.array(rows[at + doc]), pa.array(first.astype(np.int32)),
+                 pa.array(last.astype(np.int32))], ["anchor", "around", "row", "first", "last"])
 
 
 def _string_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The hash and start of every string of the anchors with mixed surroundings."""
+    """The hash and start of every string that has to be compared on its own."""
     for batch in batches:
         for i, runs in enumerate(batch.column("runs").to_pylist()):
-            mixed = [np.arange(r["first"], r["last"] + 1) for r in runs if r["mixed"]]
+            mixed = [np.arange(r["first"], r["last"] + 1) for r in runs if r["open"]]
             if mixed:
                 data, offsets = byte_column(batch.column("text").slice(i, 1))
                 total = running_hash(byte_codes(data[offsets[0]:offsets[1]]))
@@ -123,7 +124,7 @@ def _cut_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             data = np.frombuffer(text.encode(), dtype=np.uint8)
             change = np.zeros(len(data) + 1, dtype=np.int32)
             for r in runs:
-                if copies > 1 or not r["mixed"]:
+                if copies > 1 or r["whole"]:
                     change[r["first"]] += 1
                     change[r["last"] + LENGTH] -= 1
             start = np.array(starts or [], dtype=np.int64)
@@ -148,18 +149,26 @@ def without_repeated_passages(documents: DataFrame) -> DataFrame:
         "anchor").agg(F.count("*").alias("n"), F.min("around").alias("lo"), F.max("around").alias("hi"))
     repeated = written(counted.where("n > 1").select("anchor", (F.col("lo") != F.col("hi")).alias("mixed")),
                        "anchors")
-    places = rows.select("row", "text").mapInArrow(
-        _placed_anchor_rows, "anchor bigint, row bigint, first int, last int")
-    runs = places.join(repeated, "anchor").groupBy("row").agg(
-        F.collect_set(F.struct("first", "last", "mixed")).alias("runs"))
+    few = repeated.count() <= BROADCAST_IDS
+    places = written(rows.select("row", "text").mapInArrow(
+        _placed_anchor_rows, "anchor bigint, around bigint, row bigint, first int, last int").join(
+        F.broadcast(repeated) if few else repeated.hint("merge"), "anchor"), "anchor-places")
+    seen = places.where("mixed").groupBy("anchor", "around").agg(
+        F.count("*").alias("n"), F.min(F.struct("row", "first")).alias("example"))
+    unique = F.coalesce(F.col("n") == 1, F.lit(False))
+    runs = places.join(seen, ["anchor", "around"], "left").groupBy("row").agg(F.collect_set(F.struct(
+        "first", "last", (~unique).alias("whole"),
+        F.coalesce(F.struct("row", "first") == F.col("example"), F.lit(False)).alias("open"))).alias("runs"))
     # equal rows share one entry, which is repeated as a whole
     found = written(rows.select("row", "text").join(runs, "row").groupBy("row").agg(
         F.first("text").alias("text"), F.first("runs").alias("runs"), F.count("*").alias("copies")),
         "repeats")
     strings = found.select("row", "text", "runs").mapInArrow(_string_rows, "string bigint, row bigint, start int")
-    strings = written(strings, "strings")
-    again = strings.groupBy("string").count().where("count > 1").select("string")
-    starts = strings.join(again, "string").groupBy("row").agg(F.collect_list("start").alias("starts"))
+    # neighbours in the order of strings are equal where a string is repeated
+    beside = Window.partitionBy("string").orderBy("row", "start")
+    again = strings.select("row", "start", F.lag("row").over(beside).isNotNull().alias("one_before"),
+                           F.lead("row").over(beside).isNotNull().alias("one_after"))
+    starts = again.where("one_before OR one_after").groupBy("row").agg(F.collect_list("start").alias("starts"))
     cut = found.join(starts, "row", "left").mapInArrow(
         _cut_rows, "row bigint, n_removed bigint, n_spans bigint, kept binary, kept_sha256 string")
     whole = rows.select("doc_id", "row", F.octet_length("text").cast("bigint").alias("n_bytes"),
