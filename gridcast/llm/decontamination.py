@@ -126,30 +126,29 @@ class PassageIndex:
         # a position is kept if a stretch that starts at a marked position and holds it is dense
         at = np.flatnonzero(marked)
         full = count[np.minimum(at + span, len(grams))] - count[at] >= self.dense
-        opened = np.zeros(len(grams) + 1, dtype=np.int32)
-        np.add.at(opened, at[full], 1)
-        np.add.at(opened, np.minimum(at[full] + span, len(grams)), -1)
+        opened = np.bincount(at[full], minlength=len(grams) + 1)
+        opened -= np.bincount(np.minimum(at[full] + span, len(grams)), minlength=len(grams) + 1)
         at = at[np.cumsum(opened)[at] > 0]
         if not len(at):
             return
         lo = np.searchsorted(self.grams, grams[at], "left")
         size = np.searchsorted(self.grams, grams[at], "right") - lo
         hit = np.repeat(lo, size) + np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
-        where = np.repeat(at, size)
-        doc = np.searchsorted(bounds, where, "right") - 1
+        doc = np.searchsorted(bounds, at, "right") - 1
         item = self.item[hit]
-        width = self.edits[item] + 1
         # diagonals from the document's start, moved to be never negative
         longest = max(len(t) for _, t in self.items)
-        band = (where - bounds[doc] - self.place[hit] + longest) // width
-        key = np.concatenate([np.stack([doc, item, band]), np.stack([doc, item, band - 1])], axis=1)
-        order = np.lexsort(key[::-1])
-        key = key[:, order]
-        first = np.flatnonzero(np.concatenate([[True], (key[:, 1:] != key[:, :-1]).any(axis=0)]))
-        shared = np.diff(np.append(first, key.shape[1]))
-        for i in first[shared >= self.needed[key[1, first]]]:
-            d, t, b = (int(x) for x in key[:, i])
-            step = int(self.edits[t]) + 1
+        band = (np.repeat(at - bounds[doc] + longest, size) - self.place[hit]) // (self.edits[item] + 1)
+        # document, passage and band as one number; the free last band keeps passages apart
+        bands = int(np.diff(bounds).max()) + longest + 2
+        key, shared = np.unique((np.repeat(doc, size) * len(self.items) + item) * bands + band,
+                                return_counts=True)
+        # a region's q-grams lie in one band or in it and the next
+        upper = np.append(np.where(np.diff(key) == 1, shared[1:], 0), 0)
+        pair = key // bands
+        for i in np.flatnonzero(shared + upper >= self.needed[pair % len(self.items)]):
+            d, t = divmod(int(pair[i]), len(self.items))
+            b, step = int(key[i]) % bands, int(self.edits[t]) + 1
             yield d, t, b * step - longest, (b + 2) * step - 1 - longest
 
     def find(self, text: np.ndarray, item: int, low: int, high: int) -> tuple[int, int, int] | None:
@@ -161,7 +160,38 @@ class PassageIndex:
         exact = region.tobytes().find(passage)
         if exact >= 0:
             return 0, begin + exact, begin + exact + len(passage)
-        return None if not budget else align(np.frombuffer(passage, np.uint8), region, budget, begin)
+        if not budget or not within(passage, region.tobytes(), budget):
+            return None
+        return align(np.frombuffer(passage, np.uint8), region, budget, begin)
+
+
+def within(passage: bytes, region: bytes, budget: int) -> bool:
+    """Whether some part of the region is within the budget of edits of the whole passage.
+
+    One column of the alignment is held as two bit sets, of the places where the
+    number of edits grows and falls by one (Myers 1999), so a letter takes a few operations.
+    """
+    places: dict[int, int] = {}
+    for i, letter in enumerate(passage):
+        places[letter] = places.get(letter, 0) | 1 << i
+    every, last = (1 << len(passage)) - 1, 1 << len(passage) - 1
+    grows, falls, edits = every, 0, len(passage)
+    for letter in region:
+        same = places.get(letter, 0)
+        down = same | falls
+        level = ((same & grows) + grows ^ grows) | same
+        more = falls | every & ~(level | grows)
+        less = grows & level
+        if more & last:
+            edits += 1
+        elif less & last:
+            edits -= 1
+            if edits <= budget:
+                return True
+        more <<= 1
+        grows = every & (less << 1 | ~(down | more))
+        falls = every & more & down
+    return False
 
 
 def align(passage: np.ndarray, region: np.ndarray, budget: int, begin: int) -> tuple[int, int, int] | None:

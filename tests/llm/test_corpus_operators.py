@@ -121,6 +121,19 @@ def test_benchmark_passages(spark, docs, empty, texts):
     assert decontamination.benchmark_leaks(docs, items.limit(0)).count() == 0
 
 
+def test_edit_filter_agrees_with_alignment():
+    rng, found = random.Random(1), 0
+    for _ in range(2000):
+        passage = bytes(rng.choices(b"abc", k=rng.randint(2, 90)))
+        kept = bytes(x for x in passage if rng.random() > 0.15)
+        region = bytes(rng.choices(b"abc", k=rng.randint(0, 20))) + kept + b"abc"
+        budget = len(passage) // 5
+        match = decontamination.align(np.frombuffer(passage, np.uint8), np.frombuffer(region, np.uint8), budget, 0)
+        assert decontamination.within(passage, region, budget) == (match is not None)
+        found += match is not None
+    assert 0 < found < 2000
+
+
 def test_classifiers_on_held_out_rows(spark, empty):
     # made-up insults and junk marks, the kind of text that the labels point out
     rows, labels = [], []
