@@ -44,7 +44,8 @@ def language_examples(documents: DataFrame, labels: DataFrame, limit: int = EXAM
 
 def _count(letter: str) -> Column:
     text = F.col("lowered")
-    return (F.length(text) - F.length(F.replace(text, F.lit(letter), F.lit("")))).cast("double")
+    without = F.replace(text, F.lit(letter), F.lit(""))
+    return (F.octet_length(text) - F.octet_length(without)) / F.lit(len(letter.encode()))
 
 
 def _lowered(documents: DataFrame) -> DataFrame:
@@ -162,9 +163,12 @@ def mixed_rates(documents: DataFrame, labelled: DataFrame, weights: Mapping[str,
     letters = alphabet(labelled)
     model = domain_model(labelled, letters)
     wanted = [float((weights or {}).get(d, 0.0)) if weights else 1.0 / len(model) for d in model]
-    text = F.trim(F.translate(F.coalesce("text", F.lit("")), "\t\n\u000b\f\r", "     "))
+    text = F.coalesce("text", F.lit(""))
+    for gap in "\t\n\u000b\f\r":
+        text = F.replace(text, F.lit(gap), F.lit(" "))
+    text = F.trim(text)
     words = F.when(text == "", 0).otherwise(
-        F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit(""))) + 1)
+        F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" "), F.lit(""))) + 1)
     members = written(membership(documents.withColumn("tokens", words.cast("double")), letters, model),
                       "membership") if model else documents.withColumns(
         {"tokens": words.cast("double"), "posterior": F.array().cast("array<double>")})
