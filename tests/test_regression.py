@@ -108,3 +108,20 @@ def test_evaluate_and_forward_selection_shapes(spark):
             prev = [p for p in fs if p.step == 1 and p.series == r.series][0]
             want = ["forecast", "lag_48"] if prev.recommend.startswith("KEEP") else ["forecast"]
             assert list(r.base_features) == want
+
+
+def test_every_recommendation(spark):
+    # ols_p, rho, spearman_p, vif, delta_adj_r2, delta_mae, delta_rmse
+    cases = [((0.01, 0.1, 0.5, 2.0, 0.1, -1.0, -1.0), "KEEP"),
+             ((0.01, 0.1, 0.5, 7.0, 0.1, -1.0, 1.0), "KEEP (watch collinearity)"),
+             ((0.5, -0.3, 0.01, 2.0, 0.1, 1.0, -1.0), "KEEP (watch collinearity)"),
+             ((0.01, 0.1, 0.5, 2.0, 0.1, 1.0, 1.0),
+              "BORDERLINE (statistically significant, but no error gain)"),
+             ((0.01, 0.9, 0.01, 12.0, 0.1, -1.0, -1.0), "DROP"),
+             ((0.5, 0.1, 0.01, 2.0, 0.1, -1.0, -1.0), "DROP"),
+             ((None, None, None, None, None, None, None), "DROP")]
+    names = ["ols_p", "rho", "spearman_p", "vif", "r2", "mae", "rmse"]
+    rows = spark.createDataFrame([(i, *values) for i, (values, _) in enumerate(cases)],
+                                 "i int, " + ", ".join(f"{n} double" for n in names))
+    got = rows.select("i", regression.recommendation(*[F.col(n) for n in names]).alias("r")).orderBy("i")
+    assert [r["r"] for r in got.collect()] == [want for _, want in cases]
