@@ -53,7 +53,10 @@ def test_near_duplicates(docs, empty, texts):
     assert near_duplicates.near_duplicates(empty).count() == 0
 
 
-def test_near_duplicates_match_brute_force(spark):
+@pytest.mark.parametrize("block", [near_duplicates.BLOCK, 900])
+def test_near_duplicates_match_brute_force(spark, monkeypatch, block):
+    # a block of 900 holds two or three of these classes
+    monkeypatch.setattr(near_duplicates, "BLOCK", block)
     base = prose(60).split()
     rows = []
     for i in range(40):
