@@ -78,6 +78,20 @@ def _unit(rows: np.ndarray) -> np.ndarray:
     return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-12)
 
 
+def latent_axes(rows: np.ndarray) -> np.ndarray:
+    """The leading right singular vectors of ``rows``, by subspace iteration.
+
+    Only tall matrices of AXES + 32 columns are held beside the rows, never a
+    square one of all buckets.
+    """
+    turn = np.random.default_rng(7).normal(size=(BUCKETS, AXES + 32)).astype(np.float32)
+    for _ in range(12):
+        turn, _ = np.linalg.qr(rows.T @ (rows @ turn))
+    seen = rows @ turn
+    _, mix = np.linalg.eigh(seen.T @ seen)
+    return np.ascontiguousarray(turn @ mix[:, ::-1][:, :AXES])
+
+
 def quality_scores(documents: DataFrame, labels: DataFrame, examples: int = EXAMPLES) -> DataFrame:
     """doc_id, held_out, score and predicted (score of 0.3 or more) of every document."""
     seen = bucket_frequencies(documents)
@@ -101,11 +115,11 @@ def quality_scores(documents: DataFrame, labels: DataFrame, examples: int = EXAM
                    "quality-sample").collect()
     marks = np.array([r["quality"] for r in rows], dtype=np.float32)
     mean = float(marks.mean()) if len(marks) else 0.0
-    known = (np.array([np.frombuffer(r["vector"], dtype=np.float16) for r in rows], dtype=np.float32)
-             .reshape(-1, BUCKETS))
-    # the axes come from the eigenvectors of the small of the two product matrices
-    _, axes = np.linalg.eigh((known.T @ known).astype(np.float64)) if len(known) else (0, np.zeros((BUCKETS, 0)))
-    axes = np.ascontiguousarray(axes[:, ::-1][:, :AXES]).astype(np.float32)
+    known = np.zeros((len(rows), BUCKETS), dtype=np.float32)
+    for i, r in enumerate(rows):
+        known[i] = np.frombuffer(r["vector"], dtype=np.float16)
+    del rows
+    axes = latent_axes(known)
     latent = _unit(known @ axes).astype(np.float32)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
