@@ -1,17 +1,21 @@
-"""Toxicity by the nearest labelled examples under exact TF-IDF cosine.
+"""Toxicity by the nearest labelled examples under exact cosines of weighted term vectors.
 
-The vocabulary is the set of words that mark toxic examples: at least ``LIFT``
-times as often toxic as the average, and beyond chance (a likelihood-ratio test
-over the distinct texts of the labelled sample).  Document
-frequencies are counted over the whole corpus.  The labelled examples form an
-inverted index whose posting lists are cut into blocks of examples, each with
-the largest weight of every term, so a search skips blocks that cannot reach
-the nearest examples found so far and still returns exactly those.
+The terms of a text are its words and the beginnings of its words, so an
+insult is also known in forms that no example has.  Every term of every
+labelled example counts.  Its weight is TF-IDF, with document frequencies of
+the whole corpus, times how much the label depends on the term (the root of the
+likelihood ratio over the distinct labelled texts).  Without that factor the
+nearest examples share chance words and say nothing about toxicity.
+
+Rare terms form an inverted index over the examples.  The most frequent terms
+are dense columns instead, cut into blocks of examples with the largest weight
+of every column, so a search skips the blocks that cannot reach the nearest
+examples and still returns exactly those.
 
 The score is the cosine-weighted share of toxic labels among the neighbours,
 drawn towards the base rate when the neighbours are far.  A text without any
-word of the vocabulary, also a null or empty one, gets the toxic share of the
-examples without such words.  A table without labels gives the score 0.
+known term, also a null or empty one, gets the toxic share of the examples
+without terms.  A table without labels gives the score 0.
 """
 
 from __future__ import annotations
@@ -26,70 +30,52 @@ from pyspark.sql import functions as F
 
 from gridcast.llm.labelled import held_out, learning_sample
 from gridcast.llm.tables import written
-from gridcast.llm.texts import NO_LETTER, byte_column, chunks, words
+from gridcast.llm.texts import (LOWER, NO_LETTER, byte_codes, byte_column, chunks, mix64, running_hash, span_hash,
+                                words)
 
-# bounds of what the driver and every task hold: labelled examples and vocabulary
+# bound of the labelled examples that the driver and every task hold
 EXAMPLES = 20_000
-TERMS = 1_000
-# least likelihood ratio of a term (about one in 100,000 words passes by chance)
-RATIO = 20.0
-LIFT = 3.0
+# lengths in bytes of the word beginnings that are terms
+BEGINNINGS = (4, 6)
+# so many of the most frequent terms are dense columns
+COLUMNS = 1_536
 NEIGHBOURS = 15
 EVIDENCE = 3
 BLOCK = 64
+# text bytes searched at a time
+SEARCH_BYTES = 1 << 17
 
 
-def _signed(x: np.ndarray) -> np.ndarray:
-    return np.ascontiguousarray(x).view(np.int64)
-
-
-def _term_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The distinct words of each labelled text as (term, toxic) rows."""
-    for batch in batches:
-        data, offsets = byte_column(batch.column("text"))
-        toxic = batch.column("toxic").to_numpy()
-        for first, last in chunks(offsets):
-            part = offsets[first:last + 1]
-            hashes, _, _, at = words(data[part[0]:part[-1]], part - part[0], NO_LETTER)
-            for i in range(last - first):
-                terms = np.unique(hashes[at[i]:at[i + 1]])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(_signed(terms)), pa.array(np.full(len(terms), toxic[first + i]))],
-                    ["term", "toxic"])
-
-
-def vocabulary(sample: DataFrame) -> np.ndarray:
-    """The sorted hashes of the words that mark toxic examples."""
-    sample = sample.dropDuplicates(["text"])
-    total = sample.agg(F.count("*").alias("n"), F.sum("toxic").alias("t")).first()
-    if not total["n"] or not total["t"] or total["t"] == total["n"]:
-        return np.zeros(0, dtype=np.uint64)
-    counted = sample.select("text", "toxic").mapInArrow(_term_rows, "term bigint, toxic double").groupBy(
-        "term").agg(F.sum("toxic").alias("a"), F.count("*").alias("n"))
-    n, t = float(total["n"]), float(total["t"])
-
-    def part(seen, expected):
-        return F.when(seen > 0, seen * F.log(seen / expected)).otherwise(F.lit(0.0))
-
-    a, m = F.col("a"), F.col("n")
-    ratio = 2 * (part(a, m * t / n) + part(m - a, m * (n - t) / n)
-                 + part(t - a, (n - m) * t / n) + part(n - t - m + a, (n - m) * (n - t) / n))
-    rows = (counted.where((m > 2) & (m < n) & (a / m >= LIFT * t / n)).withColumn("ratio", ratio).where(F.col("ratio") > RATIO)
-            .orderBy(F.desc("ratio"), "term").limit(TERMS).select("term").collect())
-    return np.sort(np.array([r["term"] for r in rows], dtype=np.int64).view(np.uint64))
-
-
-def term_counts(column: pa.Array, terms: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each text, the vocabulary positions that occur in it and how often."""
+def text_terms(column: pa.Array, size: int = SEARCH_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For chunks of texts: their number, and every occurrence of a term as text position and hash."""
     data, offsets = byte_column(column)
-    for first, last in chunks(offsets):
-        part = offsets[first:last + 1]
-        hashes, _, _, at = words(data[part[0]:part[-1]], part - part[0], NO_LETTER)
-        place = np.minimum(np.searchsorted(terms, hashes), max(len(terms) - 1, 0))
-        hit = np.flatnonzero(terms[place] == hashes) if len(terms) else np.zeros(0, np.int64)
-        cut = np.searchsorted(hit, at)
-        for i in range(last - first):
-            yield np.unique(place[hit[cut[i]:cut[i + 1]]], return_counts=True)
+    for first, last in chunks(offsets, size):
+        bounds = offsets[first:last + 1] - offsets[first]
+        text = data[offsets[first]:offsets[last]]
+        hashes, starts, ends, at = words(text, bounds, NO_LETTER)
+        row = np.repeat(np.arange(last - first), np.diff(at))
+        total = running_hash(byte_codes(LOWER[text]))
+        rows, terms = [row], [hashes]
+        for length in BEGINNINGS:
+            long = ends - starts >= length
+            begin = starts[long]
+            rows.append(row[long])
+            terms.append(mix64(span_hash(total, begin, begin + length) + np.uint64(length)))
+        yield last - first, np.concatenate(rows), np.concatenate(terms)
+
+
+def term_counts(column: pa.Array, terms: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """For chunks of texts: their number, and text position, place in ``terms`` and count of each known term."""
+    for n, row, hashes in text_terms(column):
+        if not len(terms):
+            yield n, *[np.zeros(0, np.int64)] * 3
+            continue
+        hashes, back = np.unique(hashes, return_inverse=True)
+        place = np.minimum(np.searchsorted(terms, hashes), len(terms) - 1)
+        place = np.where(terms[place] == hashes, place, -1)[back]
+        known = place >= 0
+        pairs, counts = np.unique(row[known] * len(terms) + place[known], return_counts=True)
+        yield n, pairs // len(terms), pairs % len(terms), counts
 
 
 def document_frequencies(documents: DataFrame, terms: np.ndarray) -> tuple[np.ndarray, int]:
@@ -97,110 +83,190 @@ def document_frequencies(documents: DataFrame, terms: np.ndarray) -> tuple[np.nd
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(len(terms) + 1, dtype=np.int64)
         for batch in batches:
-            for found, _ in term_counts(batch.column("text"), terms):
-                seen[found] += 1
-                seen[-1] += 1
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(seen))), pa.array(seen)], ["term", "n"])
+            for n, _, found, _ in term_counts(batch.column("text"), terms):
+                seen += np.bincount(found, minlength=len(seen))
+                seen[-1] += n
+        some = np.flatnonzero(seen)
+        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(seen[some])], ["term", "n"])
 
     rows = documents.select("text").mapInArrow(count, "term bigint, n bigint").groupBy("term").agg(
-        F.sum("n").alias("n")).collect()
-    out = np.zeros(len(terms) + 1)
-    for r in rows:
-        out[r["term"]] = r["n"]
+        F.sum("n").alias("n")).toArrow()
+    out = np.zeros(len(terms) + 1, dtype=np.int64)
+    out[rows["term"].to_numpy()] = rows["n"].to_numpy()
     return out[:-1], int(out[-1])
 
 
+def relevance(term: np.ndarray, toxic: np.ndarray, terms: int, examples: int, marked: float) -> np.ndarray:
+    """How much the label depends on each term: the root of the likelihood ratio.
+
+    ``term`` and ``toxic`` have one entry for each term of each of the
+    ``examples``, of which ``marked`` are toxic.  All terms count alike when
+    the examples have only one label.
+    """
+    if not 0 < marked < examples:
+        return np.ones(terms)
+    n, t = float(examples), float(marked)
+    m = np.bincount(term, minlength=terms).astype(float)
+    a = np.bincount(term, weights=toxic, minlength=terms)
+    ratio = np.zeros(terms)
+    for seen, expected in ((a, m * t / n), (m - a, m * (n - t) / n),
+                           (t - a, (n - m) * t / n), (n - t - m + a, (n - m) * (n - t) / n)):
+        some = seen > 0
+        ratio[some] += 2 * seen[some] * np.log(seen[some] / expected[some])
+    return np.sqrt(ratio.clip(0))
+
+
 @dataclass
 class ExampleIndex:
-    """Block-max inverted index over the labelled examples that have vocabulary words."""
+    """The labelled examples' vectors: postings of rare terms, blocks of dense columns for frequent ones."""
 
     terms: np.ndarray
-    idf: np.ndarray
+    weight: np.ndarray
     ids: np.ndarray
     toxic: np.ndarray
-    postings: list[tuple[np.ndarray, np.ndarray, np.ndarray]]
+    starts: np.ndarray
+    rows: np.ndarray
+    values: np.ndarray
+    column: np.ndarray
+    dense: np.ndarray
     most: np.ndarray
     base: float
     without: float
 
     @classmethod
-    def build(cls, terms: np.ndarray, idf: np.ndarray,
-              examples: list[tuple[int, float, list[int], list[int]]]) -> ExampleIndex:
-        labels = np.array([e[1] for e in examples])
-        base = float(labels.mean()) if len(labels) else 0.0
-        none = np.array([e[1] for e in examples if not e[2]])
-        # examples with the same leading terms share blocks, which tightens the block bounds
-        held = sorted((e for e in examples if e[2]), key=lambda e: (e[2], e[0]))
-        blocks = -(-len(held) // BLOCK)
-        at = [([], []) for _ in terms]
-        for i, (_, _, found, counts) in enumerate(held):
-            weight = weights(np.array(found), np.array(counts), idf)
-            for t, w in zip(found, weight, strict=True):
-                at[t][0].append(i)
-                at[t][1].append(w)
-        postings, most = [], np.zeros((len(terms), blocks))
-        for t, (rows, values) in enumerate(at):
-            rows, values = np.array(rows, dtype=np.int64), np.array(values)
-            np.maximum.at(most[t], rows // BLOCK, values)
-            postings.append((rows, values, np.searchsorted(rows, np.arange(blocks + 1) * BLOCK)))
-        return cls(terms, idf, np.array([e[0] for e in held], dtype=np.int64),
-                   np.array([e[1] for e in held]), postings, most, base,
+    def build(cls, terms: np.ndarray, weight: np.ndarray, ids: np.ndarray, toxic: np.ndarray,
+              row: np.ndarray, term: np.ndarray, counts: np.ndarray) -> ExampleIndex:
+        """``row``, ``term`` and ``counts`` list the terms of each example, by row."""
+        values = unit_weights(len(ids), row, term, counts, weight)
+        base = float(toxic.mean()) if len(toxic) else 0.0
+        none = toxic[np.bincount(row[values > 0], minlength=len(ids)) == 0]
+        # examples with the same leading term share blocks, which tightens the block bounds
+        ends = np.searchsorted(row, np.arange(len(ids) + 1))
+        leading = [term[a + values[a:b].argmax()] if b > a else len(terms) for a, b in zip(ends, ends[1:])]
+        order = np.lexsort((ids, leading))
+        row = np.argsort(order).astype(np.int32)[row]
+
+        held = np.bincount(term, minlength=len(terms))
+        frequent = np.argsort(-held, kind="stable")[:COLUMNS]
+        column = np.full(len(terms), -1, dtype=np.int32)
+        column[frequent] = np.arange(len(frequent))
+        blocks = -(-len(ids) // BLOCK)
+        dense = np.zeros((blocks * BLOCK, len(frequent)), dtype=np.float32)
+        wide = column[term] >= 0
+        dense[row[wide], column[term[wide]]] = values[wide]
+        row, term, values = row[~wide], term[~wide], values[~wide]
+        by_term = np.argsort(term, kind="stable")
+        starts = np.concatenate([[0], np.cumsum(np.bincount(term, minlength=len(terms)))])
+        return cls(terms, weight, ids[order], toxic[order], starts, row[by_term], values[by_term], column, dense,
+                   dense.reshape(blocks, BLOCK, len(frequent)).max(axis=1), base,
                    float(none.mean()) if len(none) else base)
 
-    def nearest(self, found: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Positions and cosines of the nearest examples, ties to the earlier ones."""
-        bound = weight @ self.most[found]
-        best = np.zeros(0, dtype=np.int64)
-        cosines = np.zeros(0)
-        for b in np.argsort(-bound, kind="stable"):
-            if bound[b] <= 0 or (len(best) == NEIGHBOURS and bound[b] < cosines[-1]):
-                break
-            scores = np.zeros(BLOCK)
-            for t, w in zip(found, weight, strict=True):
-                rows, values, cut = self.postings[t]
-                span = slice(cut[b], cut[b + 1])
-                scores[rows[span] - b * BLOCK] += w * values[span]
-            some = np.flatnonzero(scores > 0)
-            best = np.concatenate([best, some + b * BLOCK])
-            cosines = np.concatenate([cosines, scores[some]])
-            order = np.lexsort((best, -np.round(cosines, 12)))[:NEIGHBOURS]
-            best, cosines = best[order], cosines[order]
-        return best, cosines
-
-    def score(self, found: np.ndarray, counts: np.ndarray) -> tuple[float, list[int]]:
-        if not len(found) or not len(self.ids):
-            return self.without, []
-        best, cosines = self.nearest(found, weights(found, counts, self.idf))
-        votes = cosines ** 2
-        score = (votes @ self.toxic[best] + self.base) / (votes.sum() + 1)
-        return float(min(max(score, 0.0), 1.0)), self.ids[best[:EVIDENCE]].tolist()
-
-
-def weights(found: np.ndarray, counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
-    """Unit-length TF-IDF weights of the given terms."""
-    w = (1 + np.log(counts)) * idf[found]
-    return w / np.sqrt(w @ w)
+    def cosines(self, n: int, row: np.ndarray, term: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Cosines of ``n`` texts with the examples, and for each text a bound that its nearest ones reach.
+
+        Cosines below the bound may be too small, all others are exact.
+        """
+        size, blocks = len(self.dense), len(self.most)
+        begin, end = self.starts[term], self.starts[term + 1]
+        listed = np.flatnonzero(end > begin)
+        row_of, begin, end, weight = row[listed], begin[listed], end[listed], values[listed]
+        cut = np.searchsorted(row_of, np.arange(n + 1))
+        out = np.zeros((n, size), dtype=np.float32)
+        for i in np.flatnonzero(np.diff(cut)):
+            own = slice(cut[i], cut[i + 1])
+            lists = [slice(a, b) for a, b in zip(begin[own].tolist(), end[own].tolist(), strict=True)]
+            part = np.concatenate([self.values[x] for x in lists])
+            part *= np.repeat(weight[own], end[own] - begin[own])
+            out[i] = np.bincount(np.concatenate([self.rows[x] for x in lists]), weights=part, minlength=size)
+        out = out.reshape(n, blocks, BLOCK)
+        wide = self.column[term] >= 0
+        asked = np.zeros((n, self.dense.shape[1]), dtype=np.float32)
+        asked[row[wide], self.column[term[wide]]] = values[wide]
+        bound = out.max(axis=2) + asked @ self.most.T + 1e-5
+        reached = _reached(out)
+        for b in np.argsort(-bound.sum(axis=0), kind="stable"):
+            some = np.flatnonzero(bound[:, b] >= reached)
+            if len(some):
+                out[some, b] += asked[some] @ self.dense[b * BLOCK:(b + 1) * BLOCK].T
+        return out.reshape(n, size), _reached(out)
+
+    def score(self, column: pa.Array) -> Iterator[tuple[float, list[int]]]:
+        """Each text's score and the ids of its nearest examples, ties to the earlier ones."""
+        for n, row, term, counts in term_counts(column, self.terms):
+            values = unit_weights(n, row, term, counts, self.weight)
+            known = np.bincount(row, weights=values, minlength=n) > 0
+            if not known.any():
+                yield from [(self.without, [])] * n
+                continue
+            near, reached = self.cosines(n, row, term, values)
+            for i in range(n):
+                if not known[i]:
+                    yield self.without, []
+                    continue
+                best = np.flatnonzero(near[i] >= max(reached[i] - 1e-5, 1e-9))
+                cosines = np.round(near[i, best].astype(float), 5)
+                order = np.lexsort((best, -cosines))[:NEIGHBOURS]
+                best, votes = best[order], cosines[order] ** 2
+                score = (votes @ self.toxic[best] + self.base) / (votes.sum() + 1)
+                yield float(min(max(score, 0.0), 1.0)), self.ids[best[:EVIDENCE]].tolist()
+
+
+def _reached(cosines: np.ndarray) -> np.ndarray:
+    """A value that at least NEIGHBOURS examples of each text reach: so many blocks have one."""
+    most = cosines.max(axis=2)
+    if most.shape[1] < NEIGHBOURS:
+        return np.zeros(len(most), dtype=np.float32)
+    return np.partition(most, -NEIGHBOURS, axis=1)[:, -NEIGHBOURS]
+
+
+def unit_weights(n: int, row: np.ndarray, term: np.ndarray, counts: np.ndarray, weight: np.ndarray) -> np.ndarray:
+    """The terms' weights in ``n`` texts, each text's vector scaled to unit length."""
+    values = (1 + np.log(counts, dtype=np.float32)) * weight.astype(np.float32)[term]
+    length = np.sqrt(np.bincount(row, weights=values ** 2, minlength=n)).clip(1e-12)
+    return values / length.astype(np.float32)[row]
 
 
 def fit(documents: DataFrame, labels: DataFrame, examples: int = EXAMPLES) -> ExampleIndex:
-    """Learn the vocabulary, the corpus frequencies and the example index."""
-    sample = written(learning_sample(documents, labels, "toxic", examples), "toxicity-sample")
-    terms = vocabulary(sample)
-    seen, total = document_frequencies(documents, terms)
-
+    """Learn the term weights from the labels and the whole corpus, and index the examples."""
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = list(term_counts(batch.column("text"), terms))
+            found = []
+            for n, row, hashes in text_terms(batch.column("text")):
+                order = np.argsort(row, kind="stable")
+                for part in np.split(hashes[order], np.searchsorted(row[order], np.arange(1, n))):
+                    terms, counts = np.unique(part, return_counts=True)
+                    found.append((terms.tobytes(), counts.astype(np.int32).tobytes()))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("toxic"),
-                 pa.array([f.tolist() for f, _ in found], pa.list_(pa.int64())),
-                 pa.array([c.tolist() for _, c in found], pa.list_(pa.int64()))],
-                ["doc_id", "toxic", "found", "counts"])
-
-    rows = sample.mapInArrow(
-        vectors, "doc_id bigint, toxic double, found array<bigint>, counts array<bigint>").collect()
-    idf = np.log((total + 1) / (seen + 0.5))
-    return ExampleIndex.build(terms, idf, [tuple(r) for r in rows])
+                [batch.column("doc_id").cast(pa.int64()), batch.column("toxic"), batch.column("same"),
+                 pa.array([f for f, _ in found], pa.binary()), pa.array([c for _, c in found], pa.binary())],
+                ["doc_id", "toxic", "same", "terms", "counts"])
+
+    sample = learning_sample(documents, labels, "toxic", examples).withColumn("same", F.xxhash64("text"))
+    rows = written(sample.mapInArrow(
+        vectors, "doc_id bigint, toxic double, same bigint, terms binary, counts binary"), "toxicity-sample")
+    about, held, counts = [], [], [np.zeros(0, np.int32)]
+    terms = np.zeros(0, dtype=np.uint64)
+    # one partition at a time, so that the driver holds the vectors only once
+    for r in rows.toLocalIterator():
+        about.append((r["doc_id"], r["toxic"], r["same"]))
+        held.append(np.frombuffer(r["terms"], dtype=np.uint64))
+        counts.append(np.frombuffer(r["counts"], dtype=np.int32))
+        if len(held) % 1024 == 0:
+            terms = np.unique(np.concatenate([terms, *held[-1024:]]))
+    terms = np.unique(np.concatenate([terms, *held[len(held) // 1024 * 1024:]]))
+    row = np.repeat(np.arange(len(held), dtype=np.int32), [len(t) for t in held])
+    for i, found in enumerate(held):
+        held[i] = np.searchsorted(terms, found).astype(np.int32)
+    term, counts = np.concatenate([np.zeros(0, np.int32), *held]), np.concatenate(counts)
+    del held
+    ids = np.array([a[0] for a in about], dtype=np.int64)
+    toxic = np.array([a[1] for a in about], dtype=float)
+    _, distinct = np.unique(np.array([a[2] for a in about], dtype=np.int64), return_index=True)
+    once = np.isin(np.arange(len(ids)), distinct)
+    weight = relevance(term[once[row]], toxic[row[once[row]]], len(terms), len(distinct), toxic[distinct].sum())
+    seen, total = document_frequencies(documents, terms)
+    weight *= np.log((total + 1) / (seen + 0.5))
+    return ExampleIndex.build(terms, weight, ids, toxic, row, term, counts)
 
 
 def toxicity_scores(documents: DataFrame, labels: DataFrame, examples: int = EXAMPLES) -> DataFrame:
@@ -209,7 +275,7 @@ def toxicity_scores(documents: DataFrame, labels: DataFrame, examples: int = EXA
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scored = [index.score(f, c) for f, c in term_counts(batch.column("text"), index.terms)]
+            scored = list(index.score(batch.column("text")))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array([s for s, _ in scored], pa.float64()),
                  pa.array([e for _, e in scored], pa.list_(pa.int64()))],

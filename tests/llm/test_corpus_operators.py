@@ -159,6 +159,35 @@ def test_classifiers_on_held_out_rows(spark, empty):
         assert scores(docs.limit(5), known.limit(0)).count() == 5
 
 
+def test_toxic_stems_are_found_in_unseen_words(spark):
+    # made-up insults: one stem with an ending that no two texts share
+    endings = ["".join(p) for p in itertools.product("aeiou", "lmnr", "aeiou", "st")]
+    rows = [(i, f"{prose(30)} {'gromblu' + endings[i // 8] if i % 8 == 0 else ''} {prose(30)}") for i in range(1200)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    known = docs.select("doc_id", (F.col("doc_id") % 8 == 0).cast("int").alias("toxic"))
+    got = by_id(toxicity.toxicity_scores(docs, known))
+    held = [i for i, r in got.items() if r["held_out"]]
+    assert np.mean([got[i]["predicted"] for i in held if i % 8 == 0]) > 0.8
+    assert np.mean([got[i]["predicted"] for i in held if i % 8]) < 0.05
+
+
+def test_nearest_examples_match_brute_force():
+    rng = np.random.default_rng(3)
+    counts = rng.poisson(0.05, size=(1500, 3000))
+    row, term = np.nonzero(counts)
+    weight = rng.random(3000) ** 4
+    index = toxicity.ExampleIndex.build(
+        np.arange(3000, dtype=np.uint64), weight, np.arange(1500), rng.random(1500).round(),
+        row.astype(np.int32), term.astype(np.int32), counts[row, term])
+    vectors = np.where(counts > 0, 1 + np.log(np.maximum(counts, 1)), 0) * weight
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    some = row < 40
+    values = toxicity.unit_weights(40, row[some], term[some], counts[row[some], term[some]], weight)
+    near, _ = index.cosines(40, row[some], term[some], values)
+    want = np.sort(vectors[:40] @ vectors.T, axis=1)[:, -toxicity.NEIGHBOURS:]
+    assert np.allclose(np.sort(near, axis=1)[:, -toxicity.NEIGHBOURS:], want, atol=1e-4)
+
+
 def test_token_files_round_trip(spark, docs, empty, texts, tmp_path):
     tokenizers = pytest.importorskip("tokenizers")
     import os
