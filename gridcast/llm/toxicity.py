@@ -13,7 +13,10 @@ of every column, so a search skips the blocks that cannot reach the nearest
 examples and still returns exactly those.
 
 The score is the cosine-weighted share of toxic labels among the neighbours,
-drawn towards the base rate when the neighbours are far.  A text without any
+drawn towards the base rate when the neighbours are far.  Where most examples
+are toxic, their votes count less, so that both labels weigh the same, and the
+base rate counts as ``UNKNOWN`` at most: a text is not toxic for want of
+evidence.  A text without any
 known term, also a null or empty one, gets the toxic share of the examples
 without terms.  A table without labels gives the score 0.
 """
@@ -41,6 +44,8 @@ BEGINNINGS = (4, 6)
 COLUMNS = 1_536
 NEIGHBOURS = 15
 EVIDENCE = 3
+# highest score of a text about which the examples say nothing
+UNKNOWN = 0.25
 BLOCK = 64
 # text bytes searched at a time
 SEARCH_BYTES = 1 << 17
@@ -124,6 +129,7 @@ class ExampleIndex:
     weight: np.ndarray
     ids: np.ndarray
     toxic: np.ndarray
+    voice: np.ndarray
     starts: np.ndarray
     rows: np.ndarray
     values: np.ndarray
@@ -138,7 +144,9 @@ class ExampleIndex:
               row: np.ndarray, term: np.ndarray, counts: np.ndarray) -> ExampleIndex:
         """``row``, ``term`` and ``counts`` list the terms of each example, by row."""
         values = unit_weights(len(ids), row, term, counts, weight)
-        base = float(toxic.mean()) if len(toxic) else 0.0
+        share = float(toxic.mean()) if len(toxic) else 0.0
+        base = min(share, UNKNOWN)
+        voice = np.where(toxic > 0, min(1.0, (1 - share) / max(share, 1e-12)), 1.0)
         none = toxic[np.bincount(row[values > 0], minlength=len(ids)) == 0]
         # examples with the same leading term share blocks, which tightens the block bounds
         ends = np.searchsorted(row, np.arange(len(ids) + 1))
@@ -157,7 +165,7 @@ class ExampleIndex:
         row, term, values = row[~wide], term[~wide], values[~wide]
         by_term = np.argsort(term, kind="stable")
         starts = np.concatenate([[0], np.cumsum(np.bincount(term, minlength=len(terms)))])
-        return cls(terms, weight, ids[order], toxic[order], starts, row[by_term], values[by_term], column, dense,
+        return cls(terms, weight, ids[order], toxic[order], voice[order], starts, row[by_term], values[by_term], column, dense,
                    dense.reshape(blocks, BLOCK, len(frequent)).max(axis=1), base,
                    float(none.mean()) if len(none) else base)
 
@@ -206,7 +214,7 @@ class ExampleIndex:
                 best = np.flatnonzero(near[i] >= max(reached[i] - 1e-5, 1e-9))
                 cosines = np.round(near[i, best].astype(float), 5)
                 order = np.lexsort((best, -cosines))[:NEIGHBOURS]
-                best, votes = best[order], cosines[order] ** 2
+                best, votes = best[order], cosines[order] ** 2 * self.voice[best[order]]
                 score = (votes @ self.toxic[best] + self.base) / (votes.sum() + 1)
                 yield float(min(max(score, 0.0), 1.0)), self.ids[best[:EVIDENCE]].tolist()
 

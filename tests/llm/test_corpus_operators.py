@@ -171,6 +171,17 @@ def test_toxic_stems_are_found_in_unseen_words(spark):
     assert np.mean([got[i]["predicted"] for i in held if i % 8]) < 0.05
 
 
+@pytest.mark.parametrize("toxic", [5, 7])
+def test_toxic_texts_are_told_apart_when_most_labels_are_toxic(spark, toxic):
+    # made-up insults in 5 or 7 of 10 texts
+    rows = [(i, prose(40) + (" you stupid clown" if i % 10 < toxic else "")) for i in range(600)]
+    docs = spark.createDataFrame([*rows, (600, None)], "doc_id bigint, text string")
+    known = docs.where("doc_id < 600").select("doc_id", (F.col("doc_id") % 10 < toxic).cast("int").alias("toxic"))
+    kept = {r["doc_id"] for r in toxicity.without_toxic(docs, known).collect()}
+    clean = {i for i, _ in rows if i % 10 >= toxic} | {600}
+    assert len(kept & clean) > 0.95 * len(clean) and len(kept - clean) < 0.05 * len(rows)
+
+
 def test_nearest_examples_match_brute_force():
     rng = np.random.default_rng(3)
     counts = rng.poisson(0.05, size=(1500, 3000))
