@@ -241,24 +241,48 @@ def _search(index: PassageIndex):
     return run
 
 
-def benchmark_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """One row per document and benchmark passage in it: doc_id, item_id, edits and the byte span."""
+def _clean(index: PassageIndex):
+    """Keeps the rows whose text holds no passage of the index."""
+    search = _search(index)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places = pa.RecordBatch.from_arrays([pa.array(range(batch.num_rows), pa.int64()), batch.column("text")],
+                                                ["doc_id", "text"])
+            clean = np.ones(batch.num_rows, dtype=bool)
+            for found in search(iter([places])):
+                clean[found.column("doc_id").to_numpy()] = False
+            yield batch.filter(pa.array(clean))
+    return run
+
+
+def _indexes(benchmark: DataFrame) -> Iterator[PassageIndex]:
+    """The passages in indexes of bounded size."""
     items = benchmark.where("text IS NOT NULL").select(F.col("item_id").cast("bigint"), "text")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = size // INDEX_BYTES + 1
-    documents = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-    found = []
     for part in range(parts):
         rows = items.where(F.pmod(F.xxhash64("text"), F.lit(parts)) == part).collect()
         if index := PassageIndex.build([tuple(r) for r in rows]):
-            leaks = documents.mapInArrow(_search(index), _SCHEMA)
-            found.append(leaks if parts == 1 else written(leaks, "leaks"))
+            yield index
+
+
+def benchmark_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """One row per document and benchmark passage in it: doc_id, item_id, edits and the byte span."""
+    documents = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
+    found: list[DataFrame] = []
+    for index in _indexes(benchmark):
+        # each result is written before the next index is built, so the driver holds one at a time
+        if found:
+            found[-1] = written(found[-1], "leaks")
+        found.append(documents.mapInArrow(_search(index), _SCHEMA))
     if not found:
         return documents.sparkSession.createDataFrame([], _SCHEMA)
     return reduce(DataFrame.union, found)
 
 
 def without_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that hold no benchmark passage."""
-    leaks = benchmark_leaks(documents, benchmark).select("doc_id").distinct()
-    return documents.join(leaks, "doc_id", "left_anti").select(*documents.columns)
+    """The documents that hold no benchmark passage; every row is judged by itself, whatever its doc_id."""
+    for index in _indexes(benchmark):
+        documents = documents.mapInArrow(_clean(index), documents.schema)
+    return documents

@@ -228,6 +228,17 @@ def near_duplicates(documents: DataFrame, likeness: Likeness = Likeness()) -> Da
 
 
 def one_per_group(documents: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
-    """The documents without near copies: the one with the smallest doc_id of each group stays."""
-    copies = near_duplicates(documents, likeness).where("NOT kept").select("doc_id").distinct()
-    return documents.join(copies, "doc_id", "left_anti").select(*documents.columns)
+    """The documents without near copies: the one with the smallest doc_id of each group stays.
+
+    Rows are told apart by a key of their own, so a doc_id may be null or occur
+    more than once.  Of equal rows one stays, also when they have no words.
+    """
+    rows = written(documents.select(F.monotonically_increasing_id().alias("key"), F.struct("*").alias("row")), "rows")
+    found = near_duplicates(rows.select(F.col("key").alias("doc_id"), "row.text"), likeness)
+    found = written(found.select(F.col("doc_id").alias("key"), "n_shingles", "component_id"), "row-groups")
+    place = F.struct(F.col("row.doc_id").isNull().alias("unnamed"), F.col("row.doc_id").alias("doc_id"), "key")
+    first = (rows.select("key", place.alias("place")).join(found.where("n_shingles > 0"), "key")
+             .groupBy("component_id").agg(F.min("place")["key"].alias("key")).select("key"))
+    blank = (rows.join(found.where("n_shingles = 0").select("key"), "key")
+             .groupBy("row").agg(F.min("key").alias("key")).select("key"))
+    return rows.join(first.union(blank), "key", "left_semi").select("row.*")

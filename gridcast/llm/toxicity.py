@@ -296,6 +296,11 @@ def toxicity_scores(documents: DataFrame, labels: DataFrame, examples: int = EXA
 
 
 def without_toxic(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents whose toxicity score is below 0.5."""
-    found = toxicity_scores(documents, labels).where("predicted = 1").select("doc_id").distinct()
-    return documents.join(found, "doc_id", "left_anti").select(*documents.columns)
+    """The documents whose toxicity score is below 0.5; every row is judged by itself, whatever its doc_id."""
+    index = fit(documents, labels)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array([s < 0.5 for s, _ in index.score(batch.column("text"))], pa.bool_()))
+
+    return documents.mapInArrow(keep, documents.schema)

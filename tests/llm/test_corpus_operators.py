@@ -182,6 +182,29 @@ def test_toxic_texts_are_told_apart_when_most_labels_are_toxic(spark, toxic):
     assert len(kept & clean) > 0.95 * len(clean) and len(kept - clean) < 0.05 * len(rows)
 
 
+def test_filters_judge_every_row_by_itself(spark):
+    # made-up insults; doc_ids are null or shared by clean and rejected rows
+    learned = [(i, prose(30) + (" you stupid clown" if i % 4 == 0 else "")) for i in range(300)]
+    known = spark.createDataFrame([(i, int(i % 4 == 0)) for i, _ in learned], "doc_id bigint, toxic int")
+    passage, clean, other, insult = prose(40), prose(50), prose(50), prose(30) + " you stupid clown"
+    schema = "doc_id bigint, text string"
+
+    def texts_of(df):
+        return [r["text"] for r in df.where("doc_id IS NULL OR doc_id >= 1000").collect()]
+    odd = [(None, insult), (1000, insult), (1000, clean), (None, other)]
+    kept = texts_of(toxicity.without_toxic(spark.createDataFrame(learned + odd, schema), known))
+    assert sorted(kept) == sorted([clean, other])
+    odd = [(None, prose(9) + " " + passage), (1000, passage), (1000, clean), (None, other)]
+    items = spark.createDataFrame([(1, passage)], "item_id bigint, text string")
+    kept = texts_of(decontamination.without_leaks(spark.createDataFrame(odd, schema), items))
+    assert sorted(kept) == sorted([clean, other])
+    odd = [(1001, clean), (1000, clean), (1000, clean), (1000, other), (None, other), (None, insult), (None, insult),
+           (1002, None), (1002, None), (1003, None)]
+    kept = near_duplicates.one_per_group(spark.createDataFrame(odd, schema)).collect()
+    assert sorted(map(str, map(tuple, kept))) == sorted(map(str, [
+        (1000, clean), (1000, other), (None, insult), (1002, None), (1003, None)]))
+
+
 def test_nearest_examples_match_brute_force():
     rng = np.random.default_rng(3)
     counts = rng.poisson(0.05, size=(1500, 3000))
