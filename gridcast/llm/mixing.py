@@ -27,7 +27,7 @@ from math import log
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridcast.llm.tables import written
+from gridcast.llm.tables import new_name, written
 
 # bound of the labelled documents that the classifier learns from
 EXAMPLES = 2_000
@@ -157,7 +157,8 @@ def mixed_rates(documents: DataFrame, labelled: DataFrame, weights: Mapping[str,
 
     ``labelled`` has text and domain.  ``weights`` gives each domain's share
     of tokens, equal shares by default.  With the lowest rate at 1 no document
-    is thinned out: scarce domains are repeated instead.
+    is thinned out: scarce domains are repeated instead.  Where the documents
+    have a column of a new column's name, the new one ends in an underscore.
     """
     labelled = written(labelled, "domain-sample")
     letters = alphabet(labelled)
@@ -169,17 +170,21 @@ def mixed_rates(documents: DataFrame, labelled: DataFrame, weights: Mapping[str,
     text = F.trim(text)
     words = F.when(text == "", 0).otherwise(
         F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" "), F.lit(""))) + 1)
-    members = written(membership(documents.withColumn("tokens", words.cast("double")), letters, model),
-                      "membership") if model else documents.withColumns(
-        {"tokens": words.cast("double"), "posterior": F.array().cast("array<double>")})
+    rows = documents.select(F.struct("*").alias("row"), "text", words.cast("double").alias("tokens"))
+    members = written(membership(rows, letters, model).drop("text"), "membership") if model else rows.withColumn(
+        "posterior", F.array().cast("array<double>"))
     fitted = fit_rates(members.select("tokens", "posterior"), wanted, lowest) if model else F.lit(1.0)
     names = F.array(*[F.lit(d) for d in model]).cast("array<string>")
-    return members.withColumn("rate", fitted).withColumn(
-        "domain_share", F.map_from_arrays(names, "posterior")).drop("posterior")
+    added = {"tokens": F.col("tokens"), "rate": fitted, "domain_share": F.map_from_arrays(names, "posterior")}
+    return members.select("row.*", *[c.alias(new_name(name, documents.columns)) for name, c in added.items()])
 
 
 def repeated(rated: DataFrame, columns: list[str]) -> DataFrame:
-    """Every document as often as its rate says; a fraction is settled by a hash of the doc_id."""
+    """Every document as often as its rate says; a fraction is settled by a hash of the doc_id.
+
+    ``columns`` are those of the documents that were rated.
+    """
     chance = F.pmod(F.xxhash64(F.coalesce("doc_id", F.lit(0)), F.lit("mix")), F.lit(1 << 20)) / (1 << 20)
-    times = F.floor(F.col("rate") + chance).cast("int")
-    return rated.withColumn("copy", F.explode(F.array_repeat(F.lit(1), times))).select(*columns)
+    times = F.floor(F.col(new_name("rate", columns)) + chance).cast("int")
+    copy = new_name("copy", columns)
+    return rated.select(*columns, F.explode(F.array_repeat(F.lit(1), times)).alias(copy)).drop(copy)

@@ -20,7 +20,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridcast.llm.tables import written
+from gridcast.llm.tables import new_name, written
 
 KEY_DIGITS = 32
 STEP = 2
@@ -69,9 +69,12 @@ def splitters(keyed: DataFrame, shards: int, tolerance: float) -> list[str]:
 
 
 def shard_by_bytes(documents: DataFrame, shards: int, tolerance: float = 0.002) -> DataFrame:
-    """``documents`` with size, shard (from 0) and slot (gapless from 0 within the shard)."""
+    """``documents`` with size, shard (from 0) and slot (gapless from 0 within the shard).
+
+    Where the documents have a column of such a name, the new one ends in an underscore.
+    """
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint") + ROW_BYTES
-    keyed = documents.withColumns({"size": size, "shard_key": _key()})
+    keyed = documents.select(F.struct("*").alias("row"), size.alias("size"), _key().alias("shard_key"))
     narrow = written(keyed.select(F.col("shard_key").alias("key"), "size"), "shard-keys")
     bounds = splitters(narrow, shards, tolerance)
     # "G" follows every hexadecimal digit, so such a boundary lies behind its whole prefix
@@ -89,4 +92,4 @@ def shard_by_bytes(documents: DataFrame, shards: int, tolerance: float = 0.002)
     inner = Window.partitionBy("shard", "shard_part").orderBy("shard_key")
     return (placed.withColumn("at", F.row_number().over(inner)).join(starts, ["shard", "shard_part"])
             .withColumn("slot", F.col("start") + F.col("at") - 1)
-            .select(*documents.columns, "size", "shard", "slot"))
+            .select("row.*", *[F.col(c).alias(new_name(c, documents.columns)) for c in ("size", "shard", "slot")]))

@@ -21,6 +21,14 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def new_name(name: str, columns: list[str]) -> str:
+    """``name``, with as many underscores behind it as keep it apart from ``columns``."""
+    taken = {c.lower() for c in columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def with_ids(rows: DataFrame, ids: DataFrame, on: str) -> DataFrame:
     """The rows whose ``on`` is among the distinct ``ids``, both columns named ``on``.
 

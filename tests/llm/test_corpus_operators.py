@@ -94,12 +94,14 @@ def test_repeated_passages_match_brute_force(docs, empty, texts):
 
 
 def test_shards(docs, empty, texts):
-    rows = sharding.shard_by_bytes(docs.drop("size"), 4).collect()
+    rows = sharding.shard_by_bytes(docs, 4).collect()
+    assert {r["size"] for r in rows} == {"x"} and all(r["size_"] == len((texts[r["doc_id"]] or "").encode()) + 8
+                                                      for r in rows)
     assert sorted(r["doc_id"] for r in rows) == sorted(texts)
     for shard in {r["shard"] for r in rows}:
         slots = sorted(r["slot"] for r in rows if r["shard"] == shard)
         assert slots == list(range(len(slots)))
-    assert sharding.shard_by_bytes(empty.drop("size"), 4).count() == 0
+    assert sharding.shard_by_bytes(empty, 4).count() == 0
 
 
 def test_shards_are_even_and_copies_stay_together(spark):
@@ -276,6 +278,18 @@ def test_mixing_meets_equal_shares(spark, empty):
     assert mixing.mixed_rates(none, known.limit(0)).count() == 0
 
 
+def test_added_columns_leave_those_of_the_documents_alone(spark):
+    names = ["size", "shard", "slot", "scale", "scores", "letters", "lowered", "raised", "posterior", "tokens", "rate",
+             "domain_share", "copy", "row"]
+    docs = spark.createDataFrame([(1, "the thing"), (2, "über schön")], "doc_id bigint, text string").select(
+        "*", *[F.lit(n).alias(n) for n in names])
+    rated = mixing.mixed_rates(docs, docs.select("text", F.col("doc_id").cast("string").alias("domain")))
+    placed = sharding.shard_by_bytes(mixing.repeated(rated, docs.columns), 2)
+    assert placed.columns == [*docs.columns, "size_", "shard_", "slot_"]
+    rows = placed.collect()
+    assert {r["doc_id"] for r in rows} == {1, 2} and all(r[n] == n for r in rows for n in names)
+
+
 def test_nearest_vectors(spark):
     rng = np.random.default_rng(2)
     rows = [(i, [float(x) for x in rng.normal(size=16)]) for i in range(300)]
