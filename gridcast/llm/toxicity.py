@@ -41,7 +41,7 @@ EXAMPLES = 20_000
 # lengths in bytes of the word beginnings that are terms
 BEGINNINGS = (4, 6)
 # so many of the most frequent terms are dense columns
-COLUMNS = 1_536
+COLUMNS = 512
 NEIGHBOURS = 15
 EVIDENCE = 3
 # highest score of a text about which the examples say nothing
@@ -101,19 +101,16 @@ def document_frequencies(documents: DataFrame, terms: np.ndarray) -> tuple[np.nd
     return out[:-1], int(out[-1])
 
 
-def relevance(term: np.ndarray, toxic: np.ndarray, terms: int, examples: int, marked: float) -> np.ndarray:
+def relevance(m: np.ndarray, a: np.ndarray, examples: int, marked: float) -> np.ndarray:
     """How much the label depends on each term: the root of the likelihood ratio.
 
-    ``term`` and ``toxic`` have one entry for each term of each of the
-    ``examples``, of which ``marked`` are toxic.  All terms count alike when
-    the examples have only one label.
+    ``m`` of the ``examples`` have the term, ``a`` of the ``marked`` (toxic)
+    ones.  All terms count alike when the examples have only one label.
     """
     if not 0 < marked < examples:
-        return np.ones(terms)
+        return np.ones(len(m))
     n, t = float(examples), float(marked)
-    m = np.bincount(term, minlength=terms).astype(float)
-    a = np.bincount(term, weights=toxic, minlength=terms)
-    ratio = np.zeros(terms)
+    ratio = np.zeros(len(m))
     for seen, expected in ((a, m * t / n), (m - a, m * (n - t) / n),
                            (t - a, (n - m) * t / n), (n - t - m + a, (n - m) * (n - t) / n)):
         some = seen > 0
@@ -143,18 +140,23 @@ class ExampleIndex:
     def build(cls, terms: np.ndarray, weight: np.ndarray, ids: np.ndarray, toxic: np.ndarray,
               row: np.ndarray, term: np.ndarray, counts: np.ndarray) -> ExampleIndex:
         """``row``, ``term`` and ``counts`` list the terms of each example, by row."""
-        values = unit_weights(len(ids), row, term, counts, weight)
+        ends = np.searchsorted(row, np.arange(len(ids) + 1, dtype=row.dtype))
+        values = np.zeros(len(row), dtype=np.float32)
+        held = np.zeros(len(terms), dtype=np.int64)
+        # some examples at a time, which keeps the temporary arrays small
+        for first in range(0, len(ids), 1024):
+            part = slice(ends[first], ends[min(first + 1024, len(ids))])
+            values[part] = unit_weights(1024, row[part] - first, term[part], counts[part], weight)
+            held += np.bincount(term[part], minlength=len(terms))
         share = float(toxic.mean()) if len(toxic) else 0.0
         base = min(share, UNKNOWN)
         voice = np.where(toxic > 0, min(1.0, (1 - share) / max(share, 1e-12)), 1.0)
-        none = toxic[np.bincount(row[values > 0], minlength=len(ids)) == 0]
+        none = toxic[np.array([not values[a:b].any() for a, b in zip(ends, ends[1:])], dtype=bool)]
         # examples with the same leading term share blocks, which tightens the block bounds
-        ends = np.searchsorted(row, np.arange(len(ids) + 1))
         leading = [term[a + values[a:b].argmax()] if b > a else len(terms) for a, b in zip(ends, ends[1:])]
         order = np.lexsort((ids, leading))
         row = np.argsort(order).astype(np.int32)[row]
 
-        held = np.bincount(term, minlength=len(terms))
         frequent = np.argsort(-held, kind="stable")[:COLUMNS]
         column = np.full(len(terms), -1, dtype=np.int32)
         column[frequent] = np.arange(len(frequent))
@@ -266,12 +268,15 @@ def fit(documents: DataFrame, labels: DataFrame, examples: int = EXAMPLES) -> Ex
     for i, found in enumerate(held):
         held[i] = np.searchsorted(terms, found).astype(np.int32)
     term, counts = np.concatenate([np.zeros(0, np.int32), *held]), np.concatenate(counts)
-    del held
     ids = np.array([a[0] for a in about], dtype=np.int64)
     toxic = np.array([a[1] for a in about], dtype=float)
     _, distinct = np.unique(np.array([a[2] for a in about], dtype=np.int64), return_index=True)
-    once = np.isin(np.arange(len(ids)), distinct)
-    weight = relevance(term[once[row]], toxic[row[once[row]]], len(terms), len(distinct), toxic[distinct].sum())
+    having, marked = np.zeros(len(terms)), np.zeros(len(terms))
+    for i in distinct:
+        having[held[i]] += 1
+        marked[held[i]] += toxic[i]
+    del held
+    weight = relevance(having, marked, len(distinct), toxic[distinct].sum())
     seen, total = document_frequencies(documents, terms)
     weight *= np.log((total + 1) / (seen + 0.5))
     return ExampleIndex.build(terms, weight, ids, toxic, row, term, counts)
