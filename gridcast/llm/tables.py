@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridcast.session import scratch_path
@@ -39,6 +41,31 @@ def with_ids(rows: DataFrame, ids: DataFrame, on: str) -> DataFrame:
     return rows.join(F.broadcast(ids) if few else ids.hint("merge"), on, "left_semi")
 
 
+def running_sums(rows: DataFrame, group: Sequence[str], order: Sequence[str], sums: Sequence[str]) -> DataFrame:
+    """``rows`` with each column of ``sums`` replaced by its sum over the group up to and with the row.
+
+    The rows of a group follow ``order``, nulls first.  They are cut into
+    ranges, so a group of any size is spread over many tasks: every range adds
+    up by itself, and then starts from the totals of the ranges before it.
+    """
+    spread = rows.repartitionByRange(*group, *order).withColumn("range_no", F.spark_partition_id())
+    placed = written(spread, "ranges")
+    inner = Window.partitionBy("range_no", *group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    before = Window.partitionBy(*group).orderBy("range_no").rowsBetween(Window.unboundedPreceding, -1)
+    totals = placed.groupBy("range_no", *group).agg(*[F.sum(c).alias(c) for c in sums])
+    # a range continues one group at most, so there are no more of these rows than ranges
+    starts = totals.select("range_no", *group, *[F.sum(c).over(before).alias(f"{c}_before") for c in sums]) \
+                   .where(F.col(f"{sums[0]}_before").isNotNull()).withColumnsRenamed({g: f"{g}_group" for g in group})
+    same = F.lit(True)
+    for c in group:
+        same = same & F.col(c).eqNullSafe(F.col(f"{c}_group"))
+    own = placed.withColumns({c: F.sum(c).over(inner) for c in sums})
+    return own.join(F.broadcast(starts.withColumnRenamed("range_no", "range_at")),
+                    (F.col("range_no") == F.col("range_at")) & same, "left").select(
+        *[(F.col(c) + F.coalesce(F.col(f"{c}_before"), F.lit(0))).alias(c) if c in sums else F.col(c)
+          for c in rows.columns])
+
+
 def connected(links: DataFrame) -> DataFrame:
     """The connected groups of an undirected graph: node, component (its smallest node).
 
