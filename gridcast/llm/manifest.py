@@ -41,10 +41,10 @@ def leaf_digest(values: Sequence[Column]) -> Column:
     return F.sha2(F.concat(*marked).cast("binary"), 256)
 
 
-def append_all(leaves: Sequence[str], is_block: bool) -> tuple[str, list[list[str]]]:
+def append_all(leaves: Sequence[str], levels: int | None) -> tuple[str, list[list[str]]]:
     """The root over ``leaves`` and each leaf's witness: its siblings' digests, joined, level by level.
 
-    A block always has ``LEVELS`` levels; any other tree ends where one node is left.
+    A block has ``levels`` levels; without them the tree ends where one node is left.
     """
     witnesses: list[list[str]] = [[] for _ in leaves]
     # per level, the nodes that still wait for siblings: digest, first leaf, end of its leaves
@@ -71,7 +71,7 @@ def append_all(leaves: Sequence[str], is_block: bool) -> tuple[str, list[list[st
     level = 0
     while True:
         left = waiting[level]
-        top = level == LEVELS if is_block else len(left) == 1 and level == len(waiting) - 1
+        top = level == levels if levels else len(left) == 1 and level == len(waiting) - 1
         if top:
             return left[0][0], witnesses
         if left:
@@ -79,19 +79,19 @@ def append_all(leaves: Sequence[str], is_block: bool) -> tuple[str, list[list[st
         level += 1
 
 
-def _block_roots(key: tuple, nodes: pa.Table) -> pa.Table:
+def _block_roots(key: tuple, nodes: pa.Table, levels: int) -> pa.Table:
     leaves = nodes.sort_by("at").column("digest").to_pylist()
     tree, block = (k.as_py() for k in key)
-    alone = append_all(leaves, False)[0] if block == 0 else None
+    alone = append_all(leaves, None)[0] if block == 0 else None
     return pa.table({"tree": pa.array([tree]), "at": pa.array([block], pa.int64()),
-                     "digest": pa.array([append_all(leaves, True)[0]]), "alone": pa.array([alone], pa.string())})
+                     "digest": pa.array([append_all(leaves, levels)[0]]), "alone": pa.array([alone], pa.string())})
 
 
-def _witness_block(nodes: pa.Table, above: pa.Table) -> pa.Table:
+def _witness_block(nodes: pa.Table, above: pa.Table, levels: int) -> pa.Table:
     """``nodes`` with root, proof and places, from those of the block's own root in ``above``."""
     nodes = nodes.sort_by("at")
     top = above.to_pylist()[0]
-    _, witnesses = append_all(nodes.column("digest").to_pylist(), top["is_block"])
+    _, witnesses = append_all(nodes.column("digest").to_pylist(), levels if top["is_block"] else None)
     places = [[at // FANOUT ** level % FANOUT for level in range(len(w))] + top["places"]
               for at, w in zip(nodes.column("at").to_pylist(), witnesses)]
     return (nodes.append_column("root", pa.array([top["root"]] * len(nodes), pa.string()))
@@ -105,22 +105,22 @@ def _block() -> Column:
 
 def _climb(nodes: DataFrame) -> tuple[list[DataFrame], DataFrame]:
     """The tiers of nodes, and the root of every tree with the tier whose only block it is."""
-    tiers, roots = [nodes], None
+    tiers, roots, levels = [nodes], None, LEVELS
     while True:
         blocks = written(tiers[-1].groupBy("tree", _block()).applyInArrow(
-            _block_roots, "tree string, at bigint, digest string, alone string"), "blocks")
+            lambda key, rows: _block_roots(key, rows, levels), "tree string, at bigint, digest string, alone string"), "blocks")
         several = blocks.where("at > 0").select("tree").distinct()
         ended = blocks.join(several, "tree", "left_anti").select(
             "tree", F.col("alone").alias("digest"), F.lit(len(tiers) - 1).alias("tier"))
         roots = ended if roots is None else roots.union(ended)
         if several.isEmpty():
             return tiers, roots
-        tiers.append(blocks.join(several, "tree", "left_semi").select("tree", "at", "digest"))
+        tiers.append(written(blocks.join(several, "tree", "left_semi").select("tree", "at", "digest"), "tier"))
 
 
 def _descend(tiers: list[DataFrame], roots: DataFrame) -> DataFrame:
     """The first tier with the witnesses of its nodes; ``roots`` has those of the tree roots."""
-    above = None
+    above, levels = None, LEVELS
     for tier in range(len(tiers) - 1, -1, -1):
         ends = roots.where(F.col("tier") == tier).select(
             "tree", F.lit(0).cast("bigint").alias("block"), "root", "proof", "places", F.lit(False).alias("is_block"))
@@ -128,7 +128,7 @@ def _descend(tiers: list[DataFrame], roots: DataFrame) -> DataFrame:
             ends = ends.union(above.select("tree", "at", "root", "proof", "places", F.lit(True)))
         schema = T.StructType([*tiers[tier].schema, *T._parse_datatype_string(_WITNESS)])
         above = tiers[tier].groupBy("tree", _block()).cogroup(ends.groupBy("tree", "block")).applyInArrow(
-            _witness_block, schema)
+            lambda rows, ends: _witness_block(rows, ends, levels), schema)
     return above
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from gridcast.llm import near_duplicates as near
 from gridcast.llm.decontamination import benchmark_leaks
+from gridcast.llm.language_id import predict_language
 from gridcast.llm.mixing import language_examples, mixed_rates
 from gridcast.llm.nearest_vectors import nearest_vectors
 from gridcast.llm.private_data import KINDS, private_spans
@@ -104,3 +105,11 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What remains of every document without the 200-byte strings that occur elsewhere too."""
     return without_repeated_passages(read_table(spark, data_dir, "documents")).drop("kept")
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language as its text tells it, learned from two thirds of the documents."""
+    documents = read_table(spark, data_dir, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
+    return predict_language(documents, ~held_out).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score")
