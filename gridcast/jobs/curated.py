@@ -87,6 +87,31 @@ def read_predictions(spark: SparkSession, base: str) -> DataFrame:
         "series", "area_id", "startTime", "actual", "pred_linreg", "pred_baseline")
 
 
+def score_new_periods(stored: DataFrame, known: DataFrame, base: str) -> None:
+    """Correct the forecast of periods in ``stored`` that ``known`` lacks, with the models stored at ``base``.
+
+    ``stored`` has the aligned rows of all periods, old ones included, as the
+    features look back.  The predictions go to the CSV table ``new_predictions``
+    and replace those of an earlier run, so a repeated run changes nothing.
+    """
+    period = ["series", "area_id", "startTime"]
+    rows = features.engineer_features(stored).dropna(
+        subset=[c for c in correction.REQUIRED if c != "actual"]).join(known.select(*period), period, "left_anti")
+    rows = rows.withColumn("hour", F.hour("startTime"))
+    scored = correction.score(rows, read_model(stored.sparkSession, base))
+    (scored.select("series", "area_id", F.date_format("startTime", CSV_TIME).alias("startTime"), "forecast", "actual",
+                   "pred_linreg", F.col("lag_48").alias("pred_baseline"))
+     .write.mode("overwrite").option("header", True).csv(f"{base}/new_predictions"))
+
+
+def read_new_predictions(spark: SparkSession, base: str) -> DataFrame:
+    """The predictions of new periods with typed columns; ``actual`` is null where it is not known yet."""
+    rows = spark.read.option("header", True).schema(
+        "series string, area_id bigint, startTime string, forecast double, actual double, pred_linreg double, "
+        "pred_baseline double").csv(f"{base}/new_predictions")
+    return rows.withColumn("startTime", parse_utc("startTime"))
+
+
 def save_table(rows: DataFrame, folder: str, name: str, fmt: str = "parquet") -> None:
     """Save one series' rows as ``<folder>/<name>.<fmt>``; a table without rows is not saved."""
     rows = rows.select(*SAVED_COLUMNS)

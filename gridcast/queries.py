@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcast.operators import analysis, clean, correction, dayahead, features, profile, stats
-from gridcast.operators import regression, selection, splits
+from gridcast.operators import backtest, pointintime, regression, seasonal, selection, splits
 from gridcast.operators.features import CANDIDATE_FEATURES
 from gridcast.jobs import curated, landing, report, store
 from gridcast.operators import backfill
+from gridcast.plans.checkpoint import materialize
 from gridcast.session import scratch_path
 from gridcast.sources import csv_tree, payloads
 from gridcast.sources.tables import path_exists, read_feeds, read_table
@@ -127,6 +128,10 @@ def publication_window_fallback(spark: SparkSession, data_dir: str) -> DataFrame
     return dayahead.publication_window_fallback(clean.normalize_feed(tables))
 
 
+def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pointintime.point_in_time_features(long_feed(spark, data_dir))
+
+
 # ---- features --------------------------------------------------------------------------
 
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,6 +182,10 @@ def anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.anomalies(features.rolling_zscore(wide_feed(spark, data_dir)))
 
 
+def seasonal_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
+    return seasonal.seasonal_decomposition(wide_feed(spark, data_dir))
+
+
 # ---- profiles and tests ----------------------------------------------------------------
 
 def describe_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -324,6 +333,20 @@ def recent_predictions(spark: SparkSession, data_dir: str, n: int = 2000) -> Dat
     return preds.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= n).drop("_rn")
 
 
+def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return backtest.walk_forward_backtest(engineered_feed(spark, data_dir))
+
+
+def forecast_new_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit and store the models on the raw feeds, merge the landed responses, and score the periods they add."""
+    base = scratch_path(spark, "new-days")
+    known = materialize(wide_feed(spark, data_dir))
+    curated.write_model(correction.train_and_score(features.engineer_features(known))[1], base)
+    stored = clean.pivot_wide(feed_upsert(spark, data_dir))
+    curated.score_new_periods(stored, known, base)
+    return curated.read_new_predictions(spark, base)
+
+
 # ---- cross-feed analyses ---------------------------------------------------------------
 
 def area_forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
