@@ -29,7 +29,10 @@ CSV_TIME = "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"
 
 
 def write_curated(long: DataFrame, base: str) -> DataFrame:
-    """Write the clean, wide, train and valid tables of long feed rows; returns the incomplete days."""
+    """Write the clean, wide, train and valid tables of long feed rows; returns the incomplete days.
+
+    The report of incomplete days is the table ``day_report`` and covers the rows of this run.
+    """
     latest = materialize(clean.latest_publication(long))
     replace_partitions(clean.with_settlement_period(latest), f"{base}/clean", BY)
     wide = clean.with_settlement_period(clean.aligned_series(latest))
@@ -37,7 +40,12 @@ def write_curated(long: DataFrame, base: str) -> DataFrame:
     replace_partitions(split, f"{base}/wide", BY)
     for part in ("train", "valid"):
         replace_partitions(split.where(F.col("split") == part).drop("split"), f"{base}/{part}", BY)
-    return clean.day_count_check(latest)
+    return _report(clean.day_count_check(latest), f"{base}/day_report")
+
+
+def _report(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.mode("overwrite").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def write_engineered(wide: DataFrame, base: str) -> DataFrame:
@@ -68,14 +76,18 @@ def read_model(spark: SparkSession, base: str) -> DataFrame:
 
 
 def train_and_export(engineered: DataFrame, base: str) -> DataFrame:
-    """Fit the correction models, store them and the predictions (CSV); returns the error metrics."""
-    predictions, model = correction.train_and_score(engineered)
-    predictions = materialize(predictions)
-    write_model(materialize(model), base)
+    """Fit the correction models, store them and the predictions (CSV); returns the error metrics.
+
+    The metrics are also the table ``metrics`` and cover the pairs of this run.
+    """
+    rows = materialize(correction.model_rows(engineered))
+    model = materialize(correction.fit_correction(correction.cell_moments(rows.where("split = 'train'"))))
+    write_model(model, base)
+    predictions = materialize(correction.validation_predictions(rows, model))
     (predictions.withColumn("startTime", F.date_format("startTime", CSV_TIME)).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").option("header", True).partitionBy(*BY)
      .csv(f"{base}/predictions"))
-    return correction.model_metrics(predictions)
+    return _report(correction.model_metrics(predictions), f"{base}/metrics")
 
 
 def read_predictions(spark: SparkSession, base: str) -> DataFrame:

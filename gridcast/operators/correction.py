@@ -124,10 +124,14 @@ def train_and_score(engineered: DataFrame, valid_frac: float = 0.2,
     keys = list(keys)
     rows = model_rows(engineered, valid_frac, keys, time_col)
     model = fit_correction(cell_moments(rows.where(F.col("split") == "train"), keys), keys)
-    valid = rows.where(F.col("split") == "valid")
-    preds = score(valid, model, keys).select(
+    return validation_predictions(rows, model, keys, time_col), model
+
+
+def validation_predictions(rows: DataFrame, model: DataFrame, keys: Sequence[str] = PAIR_KEY,
+                           time_col: str = "startTime") -> DataFrame:
+    """pred_linreg and pred_baseline = lag_48 of the validation rows among the model rows."""
+    return score(rows.where(F.col("split") == "valid"), model, keys).select(
         *keys, time_col, "actual", "pred_linreg", F.col("lag_48").alias("pred_baseline"))
-    return preds, model
 
 
 def model_metrics(predictions: DataFrame, keys: Sequence[str] = PAIR_KEY) -> DataFrame:

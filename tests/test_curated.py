@@ -28,6 +28,7 @@ def test_curated_tables(spark, small_dir, scratch_dir):
     long = clean.normalize_feed(read_feeds(spark, small_dir))
     report = curated.write_curated(long, base)
     assert _same(report, clean.day_count_check(clean.latest_publication(long)))
+    assert report.count() > 0 and _same(report, spark.read.parquet(f"{base}/day_report"))
     wide = spark.read.parquet(f"{base}/wide").drop("split")
     parts = spark.read.parquet(f"{base}/train").unionByName(spark.read.parquet(f"{base}/valid"))
     assert wide.count() > 0 and _same(wide.select(*parts.columns), parts)
@@ -70,3 +71,18 @@ def test_flat_stretch_has_no_deviation(spark):
     flat = rows.where(F.col("startTime") >= START + dt.timedelta(minutes=30 * (400 + 336)))
     assert flat.where("z_forecast_baseline IS NOT NULL OR z_actual_baseline IS NOT NULL").count() == 0
     assert flat.count() > 0
+
+
+def test_training_stores_model_predictions_and_metrics(spark, scratch_dir):
+    base = os.path.join(scratch_dir, "trained")
+    # a made-up series in which the actual is always the forecast plus 50
+    values = [(1050.0 + i * 37 % 101, 1000.0 + i * 37 % 101) for i in range(900)]
+    curated.train_and_export(features.engineer_features(_wide(spark, values)), base)
+    predictions = curated.read_predictions(spark, base).orderBy("startTime").collect()
+    assert len(predictions) == 180 and [r["actual"] for r in predictions] == [a for a, _ in values[-180:]]
+    assert all(abs(r["pred_linreg"] - r["actual"]) < 1e-3 for r in predictions)
+    assert [r["pred_baseline"] for r in predictions] == [a for a, _ in values[-228:-48]]
+    metrics = spark.read.parquet(f"{base}/metrics").collect()
+    assert len(metrics) == 1 and metrics[0]["n"] == 180 and metrics[0]["mae_linreg"] < 1e-3
+    persistence = sum(abs(r["pred_baseline"] - r["actual"]) for r in predictions) / 180
+    assert abs(metrics[0]["mae_baseline"] - persistence) < 1e-6
