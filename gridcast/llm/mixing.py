@@ -24,7 +24,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from math import log
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridcast.llm.tables import new_name, written
@@ -32,6 +32,7 @@ from gridcast.llm.tables import new_name, written
 # bound of the labelled documents that the classifier learns from
 EXAMPLES = 2_000
 LETTERS = 40
+WORD = r"[^\x20\x09-\x0D]+"
 SOFTNESS = 60.0
 
 
@@ -53,11 +54,12 @@ def _lowered(documents: DataFrame) -> DataFrame:
 
 
 def alphabet(labelled: DataFrame, letters: int = LETTERS) -> list[str]:
-    """The most frequent letters of the labelled texts, most frequent first."""
-    characters = _lowered(labelled).select(F.explode(F.split("lowered", "")).alias("c"))
-    rows = (characters.where(F.col("c").rlike(r"^\p{L}$")).groupBy("c").count()
-            .orderBy(F.desc("count"), "c").limit(letters).collect())
-    return [r["c"] for r in rows]
+    """The ``letters`` most frequent letters of every domain, so that a scarce script has its own."""
+    characters = _lowered(labelled).select("domain", F.explode(F.split("lowered", "")).alias("c"))
+    counts = characters.where(F.col("c").rlike(r"^\p{L}$")).groupBy("domain", "c").count()
+    place = F.row_number().over(Window.partitionBy("domain").orderBy(F.desc("count"), "c"))
+    rows = counts.withColumn("place", place).where(F.col("place") <= letters).select("c").distinct().orderBy("c")
+    return [r["c"] for r in rows.collect()]
 
 
 def domain_model(labelled: DataFrame, letters: list[str]) -> dict[str, tuple[float, list[float]]]:
@@ -164,12 +166,7 @@ def mixed_rates(documents: DataFrame, labelled: DataFrame, weights: Mapping[str,
     letters = alphabet(labelled)
     model = domain_model(labelled, letters)
     wanted = [float((weights or {}).get(d, 0.0)) if weights else 1.0 / len(model) for d in model]
-    text = F.coalesce("text", F.lit(""))
-    for gap in "\t\n\u000b\f\r":
-        text = F.replace(text, F.lit(gap), F.lit(" "))
-    text = F.trim(text)
-    words = F.when(text == "", 0).otherwise(
-        F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" "), F.lit(""))) + 1)
+    words = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD))
     rows = documents.select(F.struct("*").alias("row"), "text", words.cast("double").alias("tokens"))
     members = written(membership(rows, letters, model).drop("text"), "membership") if model else rows.withColumn(
         "posterior", F.array().cast("array<double>"))

@@ -278,6 +278,18 @@ def test_mixing_meets_equal_shares(spark, empty):
     assert mixing.mixed_rates(none, known.limit(0)).count() == 0
 
 
+def test_mixing_repeats_a_scarce_language_in_another_script(spark):
+    # the large language alone uses more letters than the limit for one language
+    latin = "abcdefghijklmnopqrstuvwxyzàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþß"
+    rows = [(i, " ".join([latin, "some   words"] * 10), "en") for i in range(95)]
+    rows += [(100 + i, " ".join(["η γάτα\n\nκάθισε"] * 10), "el") for i in range(5)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    rated = mixing.mixed_rates(docs, docs.select("text", F.col("lang").alias("domain"))).collect()
+    assert {r["tokens"] for r in rated} == {30.0}
+    totals = {lang: sum(r["tokens"] * r["rate"] for r in rated if r["lang"] == lang) for lang in ("en", "el")}
+    assert abs(totals["en"] - totals["el"]) < 0.02 * totals["en"]
+
+
 def test_added_columns_leave_those_of_the_documents_alone(spark):
     names = ["size", "shard", "slot", "scale", "scores", "letters", "lowered", "raised", "posterior", "tokens", "rate",
              "domain_share", "copy", "row"]
