@@ -17,12 +17,14 @@ from gridcast.functions.numeric import parse_reading
 from gridcast.functions.times import parse_utc
 from gridcast.operators import clean, correction, features, splits
 from gridcast.plans.checkpoint import materialize
-from gridcast.plans.partitions import finish_pending, replace_partitions
+from gridcast.plans.partitions import has_table, read_partitions, replace_partitions
 from gridcast.sources.tables import path_exists, require_columns
 
-BY = ("series",)
+BY = "series"
 WIDE_COLUMNS = ("series", "area_id", "startTime", "settlement_date", "settlement_period", "actual",
                 "forecast")
+WIDE_SCHEMA = ("series string, area_id bigint, startTime timestamp, settlement_date date, settlement_period int, "
+               "actual double, forecast double, split string")
 SAVED_COLUMNS = ("area_id", "startTime", "actual", "forecast")
 MODEL_SCHEMA = "series string, area_id bigint, term string, coefficient double"
 CSV_TIME = "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"
@@ -43,6 +45,12 @@ def write_curated(long: DataFrame, base: str) -> DataFrame:
     return _report(clean.day_count_check(latest), f"{base}/day_report")
 
 
+def read_wide(spark: SparkSession, base: str, name: str = "wide") -> DataFrame:
+    """The table ``wide`` with its column ``split``, or one of its parts ``train`` and ``valid``."""
+    rows = read_partitions(spark, f"{base}/{name}", WIDE_SCHEMA)
+    return rows.select(*WIDE_COLUMNS, *(["split"] if name == "wide" else []))
+
+
 def _report(rows: DataFrame, path: str) -> DataFrame:
     rows.write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
@@ -53,16 +61,15 @@ def write_engineered(wide: DataFrame, base: str) -> DataFrame:
     require_columns(wide, ["actual", "forecast"], "wide table")
     rows = features.engineer_features(wide)
     replace_partitions(rows, f"{base}/engineered", BY)
-    return wide.sparkSession.read.schema(rows.schema).parquet(f"{base}/engineered").select(*rows.columns)
+    return read_partitions(wide.sparkSession, f"{base}/engineered", rows.schema).select(*rows.columns)
 
 
 def write_model(model: DataFrame, base: str) -> None:
     """Store coefficients in the table ``models``, replacing earlier models of the same pairs."""
     path, pairs = f"{base}/models", model.select("series", "area_id").distinct()
-    finish_pending(model.sparkSession, path, BY, MODEL_SCHEMA)
     rows = model.select("series", "area_id", "term", "coefficient")
-    if path_exists(model.sparkSession, path):
-        stored = model.sparkSession.read.schema(MODEL_SCHEMA).parquet(path)
+    if has_table(model.sparkSession, path):
+        stored = read_partitions(model.sparkSession, path, MODEL_SCHEMA)
         touched = stored.join(pairs.select("series").distinct(), "series", "left_semi")
         rows = rows.unionByName(touched.join(pairs, ["series", "area_id"], "left_anti"))
     replace_partitions(rows, path, BY)
@@ -70,8 +77,7 @@ def write_model(model: DataFrame, base: str) -> None:
 
 def read_model(spark: SparkSession, base: str) -> DataFrame:
     """The stored coefficients of all pairs."""
-    finish_pending(spark, f"{base}/models", BY, MODEL_SCHEMA)
-    return spark.read.schema(MODEL_SCHEMA).parquet(f"{base}/models").select(
+    return read_partitions(spark, f"{base}/models", MODEL_SCHEMA).select(
         "series", "area_id", "term", "coefficient")
 
 
@@ -85,7 +91,7 @@ def train_and_export(engineered: DataFrame, base: str) -> DataFrame:
     write_model(model, base)
     predictions = materialize(correction.validation_predictions(rows, model))
     (predictions.withColumn("startTime", F.date_format("startTime", CSV_TIME)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").option("header", True).partitionBy(*BY)
+     .option("partitionOverwriteMode", "dynamic").option("header", True).partitionBy(BY)
      .csv(f"{base}/predictions"))
     return _report(correction.model_metrics(predictions), f"{base}/metrics")
 

@@ -1,22 +1,24 @@
-"""Replacing partitions of a Parquet table so that a stop at any moment loses no rows.
-
-Spark removes a partition's old folder before it moves the new one in.  New
-partitions are therefore written to ``<table>/_pending`` first, which readers of
-the table skip.  Once complete, they replace the table's partitions, and the
-pending folder is removed.  If the job stops in between, the next read or write
-through this module applies the complete pending folder again and marks it as
-applied; an incomplete one is ignored, and the table is as it was before.
+"""Parquet tables whose partitions are replaced while others read them.
+
+Every write puts its partitions into a new folder, ``<table>/write=<id>``, and
+then adds a small file to ``<table>/_lists`` that names the folders which make
+up the table from then on.  Readers take the newest complete list, so they see
+the table as it was before a write or after it, and a stopped write changes
+nothing.  One job writes to a table at a time; a second one that finishes first
+makes the other fail instead of losing rows.
+
+Folders that no longer belong to a table stay, as readers may still use them;
+:func:`unused_folders` names them for clean-up.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-PENDING = "_pending"
-APPLIED = "_APPLIED"
+LISTS = "_lists"
+END = "end of list"
 
 
 def _file_system(spark: SparkSession, path: str):
@@ -24,33 +26,71 @@ def _file_system(spark: SparkSession, path: str):
     return at.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), at
 
 
-def _apply(spark: SparkSession, pending: str, path: str, by: Sequence[str], schema) -> None:
-    (spark.read.schema(schema).parquet(pending).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(path))
+def _names(spark: SparkSession, path: str) -> list[str]:
+    fs, folder = _file_system(spark, path)
+    return sorted(s.getPath().getName() for s in fs.listStatus(folder)) if fs.exists(folder) else []
+
+
+def _current(spark: SparkSession, path: str) -> tuple[int, list[str] | None]:
+    """The number of the newest list, and the partition folders of the newest complete one."""
+    names = [n for n in _names(spark, f"{path}/{LISTS}") if n.isdigit()]
+    for name in reversed(names):
+        fs, at = _file_system(spark, f"{path}/{LISTS}/{name}")
+        stream = fs.open(at)
+        try:
+            lines = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8").split("\n")
+        finally:
+            stream.close()
+        if lines[-1] == END:
+            return int(names[-1]), lines[:-1]
+    return int(names[-1]) if names else 0, None
+
 
+def has_table(spark: SparkSession, path: str) -> bool:
+    """Whether a write to the table at ``path`` has been completed."""
+    return _current(spark, path)[1] is not None
 
-def finish_pending(spark: SparkSession, path: str, by: Sequence[str], schema) -> None:
-    """Apply complete pending partitions that a stopped job left at ``path``."""
-    fs, folder = _file_system(spark, f"{path}/{PENDING}")
-    if not fs.exists(folder):
-        return
-    for status in sorted(fs.listStatus(folder), key=lambda s: s.getModificationTime()):
-        left = status.getPath().toString()
-        done = _file_system(spark, f"{left}/{APPLIED}")[1]
-        if fs.exists(_file_system(spark, f"{left}/_SUCCESS")[1]) and not fs.exists(done):
-            _apply(spark, left, path, by, schema)
-            fs.create(done).close()
+
+def read_partitions(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The rows of the table at ``path`` as they are now; later writes do not touch them."""
+    folders = _current(spark, path)[1]
+    if folders is None:
+        raise FileNotFoundError(f"no table at {path}")
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return (spark.read.schema(schema).option("basePath", path)
+            .parquet(*[f"{path}/{f}" for f in folders]).drop("write"))
+
+
+def replace_partitions(rows: DataFrame, path: str, by: str, whole: bool = False) -> None:
+    """Replace the partitions of the table at ``path`` that occur in ``rows``.
+
+    Others stay, unless ``rows`` are the ``whole`` table.  ``rows`` may read
+    from the table itself.  Large partitions are written by several tasks,
+    except in sessions without adaptive execution, such as those of streams.
+    """
+    spark = rows.sparkSession
+    number, folders = _current(spark, path)
+    write = f"write=w{uuid.uuid4().hex}"
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled") == "true"
+    grouped = rows.hint("rebalance", by) if adaptive else rows.repartition(by)
+    grouped.write.partitionBy(by).parquet(f"{path}/{write}")
+    new = [n for n in _names(spark, f"{path}/{write}") if n.startswith(f"{by}=")]
+    kept = [] if whole else [f for f in folders or [] if f.split("/")[1] not in new]
+    fs, at = _file_system(spark, f"{path}/{LISTS}/{number + 1:012d}")
+    stream = fs.create(at, False)
+    try:
+        stream.write(bytearray("\n".join([*kept, *[f"{write}/{n}" for n in new], END]), "utf-8"))
+    finally:
+        stream.close()
 
 
-def replace_partitions(rows: DataFrame, path: str, by: Sequence[str]) -> None:
-    """Replace the partitions of the table at ``path`` that occur in ``rows``; others stay.
+def unused_folders(spark: SparkSession, path: str) -> list[str]:
+    """Partition folders at ``path`` that the table no longer uses, for deletion once no reader needs them.
 
-    ``rows`` may read from the table itself.  Large partitions are written by several tasks.
+    Call it while no job writes to the table.
     """
-    spark, schema = rows.sparkSession, rows.schema
-    finish_pending(spark, path, by, schema)
-    pending = f"{path}/{PENDING}/{uuid.uuid4().hex}"
-    rows.hint("rebalance", *by).write.partitionBy(*by).parquet(pending)
-    _apply(spark, pending, path, by, schema)
-    fs, own = _file_system(spark, pending)
-    fs.delete(own, True)
+    used = set(_current(spark, path)[1] or [])
+    found = [f"{w}/{n}" for w in _names(spark, path) if w.startswith("write=")
+             for n in _names(spark, f"{path}/{w}") if "=" in n]
+    return [f"{path}/{f}" for f in found if f not in used]

@@ -26,6 +26,7 @@ from gridcast.streaming import feeds
 
 CANDIDATE = "lag_48"
 BASE = ("forecast",)
+FORECAST_TABLES = ("demand_forecast_history", "indicated_forecast_history")
 
 
 # ---- shared stages ---------------------------------------------------------------------
@@ -95,7 +96,7 @@ def preprocess_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the curated tables to a new folder and return the wide one with its split."""
     base = scratch_path(spark, "curated")
     curated.write_curated(long_feed(spark, data_dir), base)
-    return spark.read.parquet(f"{base}/wide").select(*curated.WIDE_COLUMNS, "split")
+    return curated.read_wide(spark, base)
 
 
 def saved_table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,12 +120,12 @@ def national_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- day-ahead selection ---------------------------------------------------------------
 
 def day_ahead_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    tables = read_feeds(spark, data_dir, ("demand_forecast_history", "indicated_forecast_history"))
+    tables = read_feeds(spark, data_dir, FORECAST_TABLES)
     return dayahead.day_ahead_snapshot(clean.normalize_feed(tables))
 
 
 def publication_window_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
-    tables = read_feeds(spark, data_dir, ("demand_forecast_history", "indicated_forecast_history"))
+    tables = read_feeds(spark, data_dir, FORECAST_TABLES)
     return dayahead.publication_window_fallback(clean.normalize_feed(tables))
 
 
@@ -460,6 +461,24 @@ def streaming_day_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.read_day_counts(spark, f"{base}/table")
 
 
+def streaming_day_ahead_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    base = scratch_path(spark, "stream-day-ahead")
+    streams = feeds.feed_streams(spark, data_dir, FORECAST_TABLES)
+    _drain(feeds.start_day_ahead_snapshot(spark, streams, f"{base}/table", f"{base}/checkpoint",
+                                          available_now=True))
+    return feeds.read_snapshot(spark, f"{base}/table")
+
+
+def region_streaming_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Actuals arrive as streams; forecasts and areas are read whole."""
+    base = scratch_path(spark, "stream-regions")
+    _drain(feeds.start_region_accuracy(
+        spark, feeds.feed_streams(spark, data_dir, ["demand_outturn", "fuel_generation"]),
+        clean.normalize_feed(read_feeds(spark, data_dir, FORECAST_TABLES)), read_table(spark, data_dir, "grid_areas"),
+        f"{base}/table", f"{base}/periods", f"{base}/checkpoint", available_now=True))
+    return feeds.read_region_accuracy(spark, f"{base}/table")
+
+
 def streaming_hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     base = scratch_path(spark, "stream-hourly")
     _drain(feeds.start_hourly_profile(spark, feeds.feed_streams(spark, data_dir),

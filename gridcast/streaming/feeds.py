@@ -1,4 +1,4 @@
-"""Feeds that arrive as file streams: latest publication, supply totals, day counts, profile.
+"""Feeds that arrive as file streams: latest publication, day-ahead forecast, totals, counts, profile, accuracy.
 
 Every job has the same two stages.
 
@@ -29,10 +29,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gridcast.functions.numeric import nan_to_null
 from gridcast.functions.times import parse_utc, utc_date
-from gridcast.operators import clean, profile
-from gridcast.plans.partitions import finish_pending, replace_partitions
-from gridcast.sources.tables import (FEED_TABLES, FEEDS_BY_TABLE, path_exists, require_columns,
-                                     table_glob)
+from gridcast.operators import clean, dayahead, profile
+from gridcast.plans.partitions import has_table, read_partitions, replace_partitions
+from gridcast.sources.tables import (FEED_TABLES, FEEDS_BY_TABLE, require_columns, table_glob)
 
 _STATE_STORE = ("spark.sql.streaming.stateStore.providerClass",
                 "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
@@ -43,6 +42,11 @@ TOTALS_SCHEMA = ("area_id bigint, publishTime timestamp, startTime timestamp, va
                  "n_rows bigint, settlement_date date")
 COUNTS_SCHEMA = ("series string, kind string, area_id bigint, settlement_date date, "
                  "n_periods bigint, complete boolean")
+SNAPSHOT_SCHEMA = ("series string, area_id bigint, startTime timestamp, publishTime timestamp, value double, "
+                   "settlement_date date")
+DAY_ERROR_SCHEMA = ("series string, area_id bigint, settlement_date date, n bigint, abs_error double, "
+                    "error double")
+REGION_SCHEMA = "series string, region string, n_areas bigint, n bigint, mae double, mean_error double"
 PROFILE_SCHEMA = ("series string, area_id bigint, hour int, mean_actual double, "
                   "std_actual double, mean_forecast double, std_forecast double, std_diff double")
 
@@ -109,7 +113,7 @@ def period_versions(rows: DataFrame) -> DataFrame:
 
 # ---- result tables -----------------------------------------------------------------------
 
-DATES = ("settlement_date",)
+DATES = "settlement_date"
 PROFILE_PARTS = 64
 
 
@@ -126,10 +130,9 @@ def upsert_by_date(spark: SparkSession, path: str, schema: str, batch: DataFrame
     incoming = batch.withColumn("settlement_date", utc_date("startTime")) \
                     .select(*cols).withColumn("_incoming", F.lit(1))
     rows = incoming
-    finish_pending(spark, path, DATES, schema)
-    if path_exists(spark, path):
+    if has_table(spark, path):
         dates = incoming.select("settlement_date").distinct()
-        stored = spark.read.schema(schema).parquet(path).join(dates, "settlement_date", "left_semi")
+        stored = read_partitions(spark, path, schema).join(dates, "settlement_date", "left_semi")
         rows = stored.withColumn("_incoming", F.lit(0)).unionByName(incoming)
     others = [c for c in cols if c not in key]
     best = rows.groupBy(*key).agg(F.max(F.struct(order().alias("_o"), *others)).alias("_b"))
@@ -154,8 +157,7 @@ def merge_latest(spark: SparkSession, path: str, versions: DataFrame) -> None:
 
 
 def read_latest(spark: SparkSession, path: str) -> DataFrame:
-    finish_pending(spark, path, DATES, LATEST_SCHEMA)
-    return spark.read.schema(LATEST_SCHEMA).parquet(path).select(
+    return read_partitions(spark, path, LATEST_SCHEMA).select(
         "series", "kind", "area_id", "startTime", "publishTime", "value")
 
 
@@ -164,7 +166,8 @@ def read_latest(spark: SparkSession, path: str) -> DataFrame:
 def _persisted(sink: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
     """Run ``sink`` on a cached micro-batch, which it reads more than once."""
     def run(batch: DataFrame, batch_id: int) -> None:
-        held = batch.persist()
+        # the added column drops the sort order of a sorted aggregation, which Spark cannot rebind in a cached batch
+        held = batch.withColumn("batch_id", F.lit(batch_id)).persist()
         try:
             sink(held, batch_id)
         finally:
@@ -224,8 +227,7 @@ def start_day_counts(spark: SparkSession, streams: Mapping[str, DataFrame], out:
 
 
 def read_day_counts(spark: SparkSession, path: str) -> DataFrame:
-    finish_pending(spark, path, DATES, COUNTS_SCHEMA + ", startTime timestamp")
-    return spark.read.schema(COUNTS_SCHEMA).parquet(path).select(
+    return read_partitions(spark, path, COUNTS_SCHEMA).select(
         "series", "kind", "area_id", "settlement_date", "n_periods", "complete")
 
 
@@ -245,13 +247,12 @@ def refresh_hourly_profile(spark: SparkSession, latest_path: str, profile_path:
     part = F.pmod(F.xxhash64("series", "area_id"), F.lit(PROFILE_PARTS)).cast("int")
     fresh = fresh.withColumn("part", part)
     schema = PROFILE_SCHEMA + ", part int"
-    finish_pending(spark, profile_path, ("part",), schema)
-    if path_exists(spark, profile_path):
-        kept = (spark.read.schema(schema).parquet(profile_path)
+    if has_table(spark, profile_path):
+        kept = (read_partitions(spark, profile_path, schema)
                 .join(pairs.select(part.alias("part")).distinct(), "part", "left_semi")
                 .join(pairs, ["series", "area_id"], "left_anti"))
         fresh = kept.select(*fresh.columns).unionByName(fresh)
-    replace_partitions(fresh, profile_path, ("part",))
+    replace_partitions(fresh, profile_path, "part")
 
 
 def start_hourly_profile(spark: SparkSession, streams: Mapping[str, DataFrame], out: str,
@@ -267,11 +268,83 @@ def start_hourly_profile(spark: SparkSession, streams: Mapping[str, DataFrame],
 
 
 def read_profile(spark: SparkSession, path: str) -> DataFrame:
-    finish_pending(spark, path, ("part",), PROFILE_SCHEMA + ", part int")
-    return spark.read.schema(PROFILE_SCHEMA).parquet(path).drop("part")
+    return read_partitions(spark, path, PROFILE_SCHEMA).drop("part")
 
 
 def read_totals(spark: SparkSession, path: str) -> DataFrame:
-    finish_pending(spark, path, DATES, TOTALS_SCHEMA)
-    return spark.read.schema(TOTALS_SCHEMA).parquet(path).select(
+    return read_partitions(spark, path, TOTALS_SCHEMA).select(
         "area_id", "publishTime", "startTime", "value", "n_rows")
+
+
+def start_day_ahead_snapshot(spark: SparkSession, streams: Mapping[str, DataFrame], out: str,
+                             checkpoint: str, available_now: bool = False) -> StreamingQuery:
+    """Keep ``out`` equal to the day-ahead forecast of every period of the streamed forecasts.
+
+    The state holds one forecast per period, however often it is published.
+    """
+    best = dayahead.day_ahead_snapshot(stream_rows(streams))
+
+    def sink(batch: DataFrame, _id: int) -> None:
+        upsert_by_date(spark, out, SNAPSHOT_SCHEMA, batch, ("series", "area_id", "startTime"), _incoming_order)
+    return _start(spark, best, sink, checkpoint, available_now)
+
+
+def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
+    return read_partitions(spark, path, SNAPSHOT_SCHEMA).select(
+        "series", "area_id", "startTime", "publishTime", "value")
+
+
+def refresh_day_errors(spark: SparkSession, periods: str, dates: DataFrame | None = None) -> None:
+    """Compute the forecast errors of every pair and date again, or only those of ``dates``.
+
+    A date's sums are replaced as a whole.  A revised actual therefore takes
+    back its old error, and repeating a batch after a restart counts nothing twice.
+    Dates whose pairs have all gone keep rows with ``n`` = 0.
+    """
+    actual, forecast = (read_partitions(spark, f"{periods}/{kind}", LATEST_SCHEMA) for kind in ("actual", "forecast"))
+    if dates is not None:
+        actual, forecast = (t.join(dates, "settlement_date", "left_semi") for t in (actual, forecast))
+    period = ["settlement_date", "series", "area_id", "startTime"]
+    error = F.col("value") - F.col("expected")
+    sums = (actual.join(forecast.select(*period, F.col("value").alias("expected")), period, "left")
+            .groupBy("series", "area_id", "settlement_date")
+            .agg(F.count(error).alias("n"), F.sum(F.abs(error)).alias("abs_error"), F.sum(error).alias("error")))
+    replace_partitions(sums, f"{periods}/errors", DATES)
+
+
+def write_region_accuracy(spark: SparkSession, periods: str, areas: DataFrame, out: str) -> None:
+    """Add up the areas' day sums by region and replace the table at ``out``."""
+    days = read_partitions(spark, f"{periods}/errors", DAY_ERROR_SCHEMA).where("n > 0")
+    by_area = days.groupBy("series", "area_id").agg(*[F.sum(c).alias(c) for c in ("n", "abs_error", "error")])
+    regions = by_area.join(areas.select("area_id", "region"), "area_id").groupBy("series", "region").agg(
+        F.count_distinct("area_id").alias("n_areas"), F.sum("n").alias("n"),
+        (F.sum("abs_error") / F.sum("n")).alias("mae"), (F.sum("error") / F.sum("n")).alias("mean_error"))
+    replace_partitions(regions, out, "series", whole=True)
+
+
+def start_region_accuracy(spark: SparkSession, actuals: Mapping[str, DataFrame], forecasts: DataFrame,
+                          areas: DataFrame, out: str, periods: str, checkpoint: str,
+                          available_now: bool = False) -> StreamingQuery:
+    """Keep ``out`` equal to the forecast error per region while actuals stream in.
+
+    ``forecasts`` (long rows) and ``areas`` are read whole at every start.
+    ``periods`` is the job's own folder: the latest actuals and forecasts and
+    the error sums per area and date, of which a batch renews the dates it touches.
+    """
+    latest = clean.latest_publication(forecasts.where("startTime IS NOT NULL"))
+    replace_partitions(latest.withColumn("settlement_date", utc_date("startTime")), f"{periods}/forecast", DATES,
+                       whole=True)
+    if has_table(spark, f"{periods}/actual"):
+        refresh_day_errors(spark, periods)
+        write_region_accuracy(spark, periods, areas, out)
+
+    def sink(batch: DataFrame, _id: int) -> None:
+        merge_latest(spark, f"{periods}/actual", batch)
+        refresh_day_errors(spark, periods, batch.select(utc_date("startTime").alias("settlement_date")).distinct())
+        write_region_accuracy(spark, periods, areas, out)
+    return _start(spark, period_versions(stream_rows(actuals)), sink, checkpoint, available_now)
+
+
+def read_region_accuracy(spark: SparkSession, path: str) -> DataFrame:
+    return read_partitions(spark, path, REGION_SCHEMA).select(
+        "series", "region", "n_areas", "n", "mae", "mean_error")

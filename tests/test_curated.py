@@ -29,12 +29,12 @@ def test_curated_tables(spark, small_dir, scratch_dir):
     report = curated.write_curated(long, base)
     assert _same(report, clean.day_count_check(clean.latest_publication(long)))
     assert report.count() > 0 and _same(report, spark.read.parquet(f"{base}/day_report"))
-    wide = spark.read.parquet(f"{base}/wide").drop("split")
-    parts = spark.read.parquet(f"{base}/train").unionByName(spark.read.parquet(f"{base}/valid"))
+    wide = curated.read_wide(spark, base).drop("split")
+    parts = curated.read_wide(spark, base, "train").unionByName(curated.read_wide(spark, base, "valid"))
     assert wide.count() > 0 and _same(wide.select(*parts.columns), parts)
-    before = spark.read.parquet(f"{base}/wide").where("series = 'supply'").count()
+    before = curated.read_wide(spark, base).where("series = 'supply'").count()
     curated.write_curated(long.where("series = 'demand' AND area_id < 0"), base)
-    assert spark.read.parquet(f"{base}/wide").where("series = 'supply'").count() == before
+    assert curated.read_wide(spark, base).where("series = 'supply'").count() == before
 
 
 def test_saved_tables_in_either_format(spark, scratch_dir):

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -53,22 +54,60 @@ def test_merge_laws(spark, scratch_dir):
     assert got[("supply", "forecast", 1, T(2025, 1, 1, 0))] == (T(2024, 12, 31, 9), 5.0)
 
 
-def test_stop_between_removing_and_moving_a_date(spark, scratch_dir, monkeypatch):
+def test_a_stopped_merge_changes_nothing(spark, scratch_dir, monkeypatch):
     from gridcast.plans import partitions
 
     path = os.path.join(scratch_dir, "store-stopped")
     store.build_store(_rows(spark, BASE), path)
+    before, names = _table(spark, path), partitions._names
 
-    def stop(_spark, _pending, table, *_args):
-        # what a stopped commit leaves: the old folder is gone, the new one not yet there
-        os.rename(os.path.join(table, "settlement_date=2025-01-01"), os.path.join(scratch_dir, "moved-away"))
-        raise KeyboardInterrupt
+    def stop(session, folder):
+        # the new partitions are written, but not yet part of the table
+        if "write=" in folder:
+            raise KeyboardInterrupt
+        return names(session, folder)
 
     with monkeypatch.context() as m:
-        m.setattr(partitions, "_apply", stop)
+        m.setattr(partitions, "_names", stop)
         with pytest.raises(KeyboardInterrupt):
             store.merge_into_store(spark, path, _rows(spark, BATCH_A))
-    whole = _store_with(spark, scratch_dir, "store-not-stopped", [BATCH_A])
-    assert _table(spark, path) == whole
+    assert _table(spark, path) == before
+    # a list of partitions that was cut off is passed over
+    with open(os.path.join(path, "_lists", f"{2:012d}"), "w") as f:
+        f.write("write=unfinished/settlement_date=2025-")
+    assert _table(spark, path) == before
     store.merge_into_store(spark, path, _rows(spark, BATCH_A))
-    assert _table(spark, path) == whole
+    assert _table(spark, path) == _store_with(spark, scratch_dir, "store-not-stopped", [BATCH_A])
+
+
+def test_readers_see_whole_tables_during_merges(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "store-read")
+
+    def version(v):
+        return _rows(spark, [("demand", "actual", 1, T(2025, 2, 1, v), T(2025, 1, day, 0), float(v))
+                             for day in range(1, 6)])
+
+    store.build_store(version(0), path)
+    opened = store.read_store(spark, path)
+    with ThreadPoolExecutor(1) as pool:
+        merges = pool.submit(lambda: [store.merge_into_store(spark, path, version(v)) for v in range(1, 7)])
+        seen = []
+        while not merges.done():
+            values = {r["value"] for r in store.read_store(spark, path).collect()}
+            assert len(values) == 1
+            seen += values
+        merges.result()
+    assert seen == sorted(seen)
+    assert {r["value"] for r in store.read_store(spark, path).collect()} == {6.0}
+    # a table that was opened before the merges can still be read
+    assert [r["value"] for r in opened.collect()] == [0.0] * 5
+
+
+def test_unused_folders_are_those_that_later_writes_replaced(spark, scratch_dir):
+    from gridcast.plans.partitions import unused_folders
+
+    path = os.path.join(scratch_dir, "store-unused")
+    store.build_store(_rows(spark, BASE), path)
+    assert unused_folders(spark, path) == []
+    store.merge_into_store(spark, path, _rows(spark, BATCH_A))
+    assert [os.path.basename(f) for f in unused_folders(spark, path)] == ["settlement_date=2025-01-01"]

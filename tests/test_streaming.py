@@ -5,10 +5,12 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from gridcast.operators import clean, profile
-from gridcast.sources.tables import FEED_TABLES, read_feeds
+from gridcast.operators import clean, dayahead, profile
+from gridcast.sources.tables import FEED_TABLES, FEEDS_BY_TABLE, read_feeds
 from gridcast.streaming import feeds
 
+FORECASTS = ("demand_forecast_history", "indicated_forecast_history")
+
 
 def _same(a, b):
     return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
@@ -94,3 +96,61 @@ def test_day_counts_and_hourly_profile(spark, source, long, scratch_dir):
         g = got[(r["series"], r["area_id"], r["hour"])]
         for c in ("mean_actual", "std_actual", "mean_forecast", "std_forecast"):
             assert (g[c] is None and r[c] is None) or abs(g[c] - r[c]) <= 1e-6 * max(1.0, abs(r[c]))
+
+
+def test_day_ahead_forecast_in_batches(spark, source, long, scratch_dir):
+    out, ck = os.path.join(scratch_dir, "s-ahead"), os.path.join(scratch_dir, "s-ahead-ck")
+    streams = feeds.feed_streams(spark, source, FORECASTS, max_files_per_trigger=1)
+    _drain(feeds.start_day_ahead_snapshot(spark, streams, out, ck, available_now=True))
+    assert _same(feeds.read_snapshot(spark, out), dayahead.day_ahead_snapshot(long))
+
+
+def _publications(spark, rows, folder, value):
+    spark.createDataFrame(rows, f"area_id bigint, publishTime string, startTime string, {value} double") \
+         .write.mode("append").parquet(folder)
+
+
+def test_late_and_repeated_forecasts(spark, scratch_dir):
+    src, table = os.path.join(scratch_dir, "s-late-src"), "demand_forecast_history"
+    out, ck = os.path.join(scratch_dir, "s-late"), os.path.join(scratch_dir, "s-late-ck")
+    start = "2025-01-02T10:00:00Z"
+    batches = [[(1, "2025-01-01T12:00:00Z", start, 5.0)],
+               # published on the day itself, earlier than the known one, and once more the known one
+               [(1, "2025-01-02T00:00:00Z", start, 9.0), (1, "2025-01-01T08:00:00Z", start, 8.0),
+                (1, "2025-01-01T12:00:00Z", start, 5.0), (2, None, start, 1.0)],
+               [(1, "2025-01-01T23:59:59Z", start, None)]]
+    got = []
+    for rows in batches:
+        _publications(spark, rows, f"{src}/{table}.parquet", FEEDS_BY_TABLE[table].value_field)
+        _drain(feeds.start_day_ahead_snapshot(spark, feeds.feed_streams(spark, src, [table]), out, ck,
+                                              available_now=True))
+        got.append([(r["area_id"], r["value"]) for r in feeds.read_snapshot(spark, out).collect()])
+    assert got == [[(1, 5.0)], [(1, 5.0)], [(1, None)]]
+
+
+def test_region_accuracy_takes_back_revised_actuals(spark, scratch_dir):
+    src, base = os.path.join(scratch_dir, "s-region-src"), os.path.join(scratch_dir, "s-region")
+    table = "demand_outturn"
+    areas = spark.createDataFrame([(1, "north"), (2, "north"), (3, None)], "area_id bigint, region string")
+    day = "2025-01-0{}T00:00:00Z"
+    forecasts = spark.createDataFrame([("demand", "forecast", a, d, 10.0) for a in (1, 2, 3, 4) for d in (1, 2)],
+                                      "series string, kind string, area_id bigint, d int, value double").select(
+        "series", "kind", "area_id", F.lit(None).cast("timestamp").alias("publishTime"),
+        F.make_timestamp(F.lit(2025), F.lit(1), "d", F.lit(0), F.lit(0), F.lit(0)).alias("startTime"), "value")
+    batches = [
+        ([(1, day.format(3), day.format(1), 12.0), (2, day.format(3), day.format(2), 6.0),
+          (3, day.format(3), day.format(1), 11.0), (4, day.format(3), day.format(1), 0.0)],
+         {("north", 2, 2, 3.0, -1.0), (None, 1, 1, 1.0, 1.0)}),
+        # revised, and an older publication that comes late
+        ([(1, day.format(4), day.format(1), 10.5), (2, day.format(2), day.format(2), 99.0)],
+         {("north", 2, 2, 2.25, -1.75), (None, 1, 1, 1.0, 1.0)}),
+        # revised to null: the pairs are gone, and with them a region
+        ([(2, day.format(5), day.format(2), None), (3, day.format(5), day.format(1), None)],
+         {("north", 1, 1, 0.5, 0.5)})]
+    for rows, want in batches:
+        _publications(spark, rows, f"{src}/{table}.parquet", FEEDS_BY_TABLE[table].value_field)
+        _drain(feeds.start_region_accuracy(spark, feeds.feed_streams(spark, src, [table]), forecasts, areas,
+                                           f"{base}/table", f"{base}/periods", f"{base}/checkpoint",
+                                           available_now=True))
+        got = {tuple(r)[1:] for r in feeds.read_region_accuracy(spark, f"{base}/table").collect()}
+        assert got == want
