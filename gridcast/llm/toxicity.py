@@ -37,7 +37,7 @@ from gridcast.llm.texts import (LOWER, NO_LETTER, byte_codes, byte_column, chunk
                                 words)
 
 # bound of the labelled examples that the driver and every task hold
-EXAMPLES = 20_000
+EXAMPLES = 8_000
 # lengths in bytes of the word beginnings that are terms
 BEGINNINGS = (4, 6)
 # so many of the most frequent terms are dense columns
@@ -155,7 +155,8 @@ class ExampleIndex:
         # examples with the same leading term share blocks, which tightens the block bounds
         leading = [term[a + values[a:b].argmax()] if b > a else len(terms) for a, b in zip(ends, ends[1:])]
         order = np.lexsort((ids, leading))
-        row = np.argsort(order).astype(np.int32)[row]
+        small = np.uint16 if len(ids) < 1 << 16 else np.int32
+        row = np.argsort(order).astype(small)[row]
 
         frequent = np.argsort(-held, kind="stable")[:COLUMNS]
         column = np.full(len(terms), -1, dtype=np.int32)
@@ -167,7 +168,8 @@ class ExampleIndex:
         row, term, values = row[~wide], term[~wide], values[~wide]
         by_term = np.argsort(term, kind="stable")
         starts = np.concatenate([[0], np.cumsum(np.bincount(term, minlength=len(terms)))])
-        return cls(terms, weight, ids[order], toxic[order], voice[order], starts, row[by_term], values[by_term], column, dense,
+        return cls(terms, weight.astype(np.float32), ids[order], toxic[order], voice[order], starts.astype(np.int32),
+                   row[by_term], values[by_term], column, dense,
                    dense.reshape(blocks, BLOCK, len(frequent)).max(axis=1), base,
                    float(none.mean()) if len(none) else base)
 
