@@ -131,8 +131,8 @@ def trusted_patterns(found: DataFrame, documents: DataFrame) -> dict[str, str]:
     words = edges.where("kind IS NOT NULL").groupBy("word").agg(
         F.count("*").alias("seeds"), F.mode("kind").alias("announces")).where(F.col("seeds") >= SUPPORT)
     text = F.lower(F.coalesce("text", F.lit("")))
+    # counted before the join, so that a common word is one row of each task and not all its copies
     told = (documents.select(F.explode(F.split(text, r"\s+")).alias("word"))
-            .join(words.select("word"), "word")
             .groupBy("word").agg(F.count("*").alias("all")))
     patterns = written(words.join(told, "word"), "patterns")
     graph = edges.join(patterns, "word")
