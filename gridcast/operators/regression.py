@@ -64,6 +64,38 @@ def _none(x):
     return None if x is None or (isinstance(x, float) and math.isnan(x)) else float(x)
 
 
+def fit_candidate(n: int, mu: np.ndarray, C: np.ndarray, cols: Sequence[str], base: Sequence[str],
+                  candidate: str, target: str = "actual") -> dict:
+    """Base and extended OLS, VIF and condition number from the moments of ``cols``."""
+    index = {c: i for i, c in enumerate(cols)}
+    ti = index[target]
+    base = [c for c in base if c != target]
+    ext = [*base, candidate]
+
+    def fit(design):
+        di = [index[c] for c in design]
+        return ols_summary(float(n), mu[di], C[np.ix_(di, di)], mu[ti], C[di, ti], C[ti, ti])
+
+    def weights(names, solved):
+        w = np.zeros(len(cols) + 1)
+        w[0] = solved["intercept"]
+        for name, coefficient in zip(names, solved["beta"]):
+            w[index[name] + 1] += coefficient
+        return [float(x) for x in w]
+
+    b, e = fit(base), fit(ext)
+    di = [index[c] for c in ext]
+    vif_const, vifs = vif_with_constant(mu[di], C[np.ix_(di, di)])
+    return {"candidate": candidate, "n": n, "rank_base": int(b["rank"]), "rank_ext": int(e["rank"]),
+            "adj_r2_base": _none(b["adj_r2"]), "adj_r2_ext": _none(e["adj_r2"]),
+            "ext_terms": ["intercept", *ext],
+            "ext_coef": [_none(x) for x in e["coef"]], "ext_se": [_none(x) for x in e["std_err"]],
+            "ext_t": [_none(x) for x in e["t"]], "ext_p": [_none(x) for x in e["p"]],
+            "vif": [float(vif_const), *[float(v) for v in vifs]],
+            "cond_number": float(condition_number_with_constant(float(n), mu[di], C[np.ix_(di, di)])),
+            "base_w": weights(base, b), "ext_w": weights(ext, e)}
+
+
 def solve_candidate_fits(train_moments: DataFrame, keys: Sequence[str], cols: Sequence[str],
                          target: str = "actual") -> DataFrame:
     """Base and extended OLS, VIF and condition number per key, from moment rows.
@@ -74,53 +106,17 @@ def solve_candidate_fits(train_moments: DataFrame, keys: Sequence[str], cols: Se
     """
     cols = list(cols)
     keys = list(keys)
-    p = len(cols)
-    index = {c: i for i, c in enumerate(cols)}
-    ti = index[target]
     key_fields = [train_moments.schema[k] for k in keys]
     schema = _fit_schema(key_fields)
 
-    def weights(names, intercept, beta):
-        w = np.zeros(p + 1)
-        w[0] = intercept
-        for nm, b in zip(names, beta):
-            w[index[nm] + 1] += b
-        return [float(x) for x in w]
-
     def solve(batches):
         for pdf in batches:
             out = []
             for row in pdf.itertuples(index=False):
                 r = row._asdict()
-                n = float(r["n"])
-                mu_all, C_all = unpack_moments(r["mean"], r["cov"], p)
-                base = [c for c in list(r["base"]) if c != target]
-                ext = base + [r["candidate"]]
-                res = {k: r[k] for k in keys}
-                res.update(candidate=r["candidate"], n=int(r["n"]))
-                fits = {}
-                for name, design in (("base", base), ("ext", ext)):
-                    di = [index[c] for c in design]
-                    fits[name] = ols_summary(n, mu_all[di], C_all[np.ix_(di, di)], mu_all[ti],
-                                             C_all[di, ti], C_all[ti, ti])
-                di = [index[c] for c in ext]
-                vif_const, vifs = vif_with_constant(mu_all[di], C_all[np.ix_(di, di)])
-                b, e = fits["base"], fits["ext"]
-                res.update(
-                    rank_base=int(b["rank"]), rank_ext=int(e["rank"]),
-                    adj_r2_base=_none(b["adj_r2"]), adj_r2_ext=_none(e["adj_r2"]),
-                    ext_terms=["intercept", *ext],
-                    ext_coef=[_none(x) for x in e["coef"]],
-                    ext_se=[_none(x) for x in e["std_err"]],
-                    ext_t=[_none(x) for x in e["t"]],
-                    ext_p=[_none(x) for x in e["p"]],
-                    vif=[float(vif_const), *[float(v) for v in vifs]],
-                    cond_number=float(condition_number_with_constant(
-                        n, mu_all[di], C_all[np.ix_(di, di)])),
-                    base_w=weights(base, b["intercept"], b["beta"]),
-                    ext_w=weights(ext, e["intercept"], e["beta"]),
-                )
-                out.append(res)
+                mu, C = unpack_moments(r["mean"], r["cov"], len(cols))
+                out.append({k: r[k] for k in keys}
+                           | fit_candidate(int(r["n"]), mu, C, cols, list(r["base"]), r["candidate"], target))
             yield pd.DataFrame(out, columns=schema.fieldNames())
 
     return train_moments.mapInPandas(solve, schema)
@@ -149,19 +145,28 @@ def holdout_scores(valid: DataFrame, fits: DataFrame, keys: Sequence[str],
                .withColumn("delta_rmse", F.col("rmse_ext") - F.col("rmse_base")))
 
 
+def verdict(ols_p: float | None, rho: float | None, spearman_p: float | None, vif_c: float | None,
+            delta_adj_r2: float | None, delta_mae: float | None, delta_rmse: float | None) -> str:
+    """Four-way verdict; a comparison with a missing value counts as false."""
+    ols_p, rho, spearman_p, vif_c, delta_adj_r2, delta_mae, delta_rmse = (
+        math.nan if v is None else v
+        for v in (ols_p, rho, spearman_p, vif_c, delta_adj_r2, delta_mae, delta_rmse))
+    sig = ols_p < SIGNIFICANCE
+    spear = abs(rho) >= 0.2 and spearman_p < SIGNIFICANCE
+    perf = delta_rmse < 0 or delta_mae < 0
+    if perf and sig and vif_c < 5:
+        return "KEEP"
+    if perf and (sig or spear) and vif_c < 10:
+        return "KEEP (watch collinearity)"
+    if sig and delta_adj_r2 > 0 and not perf:
+        return "BORDERLINE (statistically significant, but no error gain)"
+    return "DROP"
+
+
 def recommendation(ols_p: Column, rho: Column, spearman_p: Column, vif_c: Column,
                    delta_adj_r2: Column, delta_mae: Column, delta_rmse: Column) -> Column:
-    """Four-way verdict; a comparison with a missing value counts as false."""
-    def yes(c):
-        return F.coalesce(c, F.lit(False))
-    sig = yes(ols_p < SIGNIFICANCE)
-    spear = yes((F.abs(rho) >= 0.2) & (spearman_p < SIGNIFICANCE))
-    perf = yes(delta_rmse < 0) | yes(delta_mae < 0)
-    return (F.when(perf & sig & yes(vif_c < 5), "KEEP")
-             .when(perf & (sig | spear) & yes(vif_c < 10), "KEEP (watch collinearity)")
-             .when(sig & yes(delta_adj_r2 > 0) & ~perf,
-                   "BORDERLINE (statistically significant, but no error gain)")
-             .otherwise("DROP"))
+    """:func:`verdict` of columns."""
+    return F.udf(verdict, "string")(ols_p, rho, spearman_p, vif_c, delta_adj_r2, delta_mae, delta_rmse)
 
 
 def candidate_sample(engineered: DataFrame, required: Sequence[str], valid_frac: float = 0.2,

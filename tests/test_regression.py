@@ -110,6 +110,32 @@ def test_evaluate_and_forward_selection_shapes(spark):
             assert list(r.base_features) == want
 
 
+def test_forward_selection_is_one_pass_over_the_rows(spark):
+    df, _ = _engineered_rows(spark, weeks=1)
+    eng = df.select("series", "area_id", "startTime", "actual", "forecast", "lag_48", "lag_96")
+    spark.sparkContext.setJobGroup("selection-plan", "no step may start a job of its own")
+    fs = selection.forward_selection(eng, candidates=("lag_48", "lag_96"))
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("selection-plan")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(jobs) == 0
+    assert fs._jdf.queryExecution().optimizedPlan().toString().count("FlatMapGroupsInArrow") == 1
+
+
+def test_selection_matches_least_squares_on_rows_with_gaps(spark):
+    df, rows = _engineered_rows(spark, weeks=2)
+    eng = df.select("series", "area_id", "startTime", "actual", "forecast",
+                    F.when(F.minute("startTime") == 0, F.col("lag_48")).alias("lag_48"))
+    got = {r.series: r for r in selection.evaluate_candidate(eng, "lag_48").collect()}["supply"]
+    kept = np.array([[r[3], r[4], r[5]] for r in rows if r[0] == "supply" and r[2].minute == 0])
+    cut = int(len(kept) * 0.8)
+    A = np.column_stack([np.ones(len(kept)), kept[:, 1:]])
+    coef = np.linalg.lstsq(A[:cut], kept[:cut, 0], rcond=None)[0]
+    error = kept[cut:, 0] - A[cut:] @ coef
+    assert (got.n_train, got.n_valid) == (cut, len(kept) - cut)
+    assert got.ols_coef == pytest.approx(coef[2], rel=1e-6)
+    assert got.mae_ext == pytest.approx(np.abs(error).mean(), rel=1e-8)
+
+
 def test_every_recommendation(spark):
     # ols_p, rho, spearman_p, vif, delta_adj_r2, delta_mae, delta_rmse
     cases = [((0.01, 0.1, 0.5, 2.0, 0.1, -1.0, -1.0), "KEEP"),
