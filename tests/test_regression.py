@@ -121,6 +121,13 @@ def test_forward_selection_is_one_pass_over_the_rows(spark):
     assert fs._jdf.queryExecution().optimizedPlan().toString().count("FlatMapGroupsInArrow") == 1
 
 
+def test_evaluation_reads_its_sample_once(spark):
+    df, _ = _engineered_rows(spark, weeks=1)
+    eng = df.select("series", "area_id", "startTime", "actual", "forecast", "lag_48")
+    plan = selection.evaluate_candidate(eng, "lag_48")._jdf.queryExecution().optimizedPlan()
+    assert plan.collectLeaves().size() == 1
+
+
 def test_selection_matches_least_squares_on_rows_with_gaps(spark):
     df, rows = _engineered_rows(spark, weeks=2)
     eng = df.select("series", "area_id", "startTime", "actual", "forecast",
