@@ -46,6 +46,31 @@ def test_latest_publication_in_batches(spark, source, long, scratch_dir):
     assert _same(feeds.read_latest(spark, out), clean.latest_publication(long))
 
 
+def test_only_fuel_sums_are_kept_as_state(spark, source, scratch_dir):
+    kept = {}
+    for table in ("demand_forecast_history", "fuel_generation"):
+        out, ck = os.path.join(scratch_dir, f"s-state-{table}"), os.path.join(scratch_dir, f"s-state-{table}-ck")
+        _drain(feeds.start_latest_publication(spark, feeds.feed_streams(spark, source, [table]), out, ck,
+                                              available_now=True))
+        kept[table] = os.path.exists(os.path.join(ck, "state"))
+    assert kept == {"demand_forecast_history": False, "fuel_generation": True}
+
+
+def test_equal_publications_of_one_period(spark, scratch_dir):
+    src, out = os.path.join(scratch_dir, "s-equal-src"), os.path.join(scratch_dir, "s-equal")
+    start, published = "2025-01-02T10:00:00Z", "2025-01-02T11:00:00Z"
+    got = []
+    # a reading keeps its largest value; a sum follows its rows, also downwards
+    for reading, fuel in ((5.0, 7.0), (3.0, -2.0), (None, None)):
+        for table, value in (("demand_outturn", reading), ("fuel_generation", fuel)):
+            _publications(spark, [(1, published, start, value)], f"{src}/{table}.parquet",
+                          FEEDS_BY_TABLE[table].value_field)
+        streams = feeds.feed_streams(spark, src, ["demand_outturn", "fuel_generation"])
+        _drain(feeds.start_latest_publication(spark, streams, out, f"{out}-ck", available_now=True))
+        got.append({r["series"]: r["value"] for r in feeds.read_latest(spark, out).collect()})
+    assert got == [{"demand": 5.0, "supply": 7.0}, {"demand": 5.0, "supply": 5.0}, {"demand": 5.0, "supply": 5.0}]
+
+
 def test_restart_neither_loses_nor_repeats(spark, small_dir, long, scratch_dir):
     src = os.path.join(scratch_dir, "s-restart-src")
     out, ck = os.path.join(scratch_dir, "s-restart"), os.path.join(scratch_dir, "s-restart-ck")
