@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridcast.operators.clean import latest_order_key
+from gridcast.operators.clean import by_period, latest_order_key
 from gridcast.operators.dayahead import day_ahead_snapshot
 
 # the week that ends 24 hours before a period touches eight UTC days
@@ -50,6 +50,8 @@ def point_in_time_features(long: DataFrame) -> DataFrame:
     the mean of the week that ends 24 hours earlier (at least 144 readings).
     Rows published after the cutoff can change only ``actual``.
     """
+    # rows are dealt before the cutoffs make each of them many times as wide
+    long = by_period(long)
     targets = day_ahead_snapshot(long).select(
         "series", "area_id", F.to_date("startTime").alias("day"), _time_of_day(),
         F.lit(-1).alias("ahead"), "value")
@@ -58,7 +60,8 @@ def point_in_time_features(long: DataFrame) -> DataFrame:
         return F.max(F.when(F.col("ahead") == ahead, F.col("value")))
 
     whole = F.when(F.col("ahead").between(2, DAYS - 1), F.col("value"))
-    slots = _known_actuals(long).unionByName(targets).groupBy(*SLOT).agg(
+    # one exchange by day serves the slots and the windows over each day
+    slots = _known_actuals(long).unionByName(targets).repartition(*SLOT[:3]).groupBy(*SLOT).agg(
         F.max(F.col("ahead") == -1).alias("wanted"), value(-1).alias("forecast"), value(0).alias("actual"),
         value(1).alias("actual_24h"), value(2).alias("actual_48h"), value(DAYS).alias("first_day"),
         F.sum(whole).alias("whole"), F.count(whole).alias("n_whole"))
