@@ -1,23 +1,19 @@
-"""Cutting lineage of iterative jobs through the session's shared checkpoint folder."""
+"""Cutting lineage of jobs with several passes through the session's shared checkpoint folder."""
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
-from gridcast.session import work_dir
+from gridcast.session import scratch_path
 
 
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` once to the checkpoint folder and return the re-read DataFrame.
 
-    The plan is persisted for the duration of the checkpoint so the reliable
-    checkpoint job reads it back instead of recomputing it; the result no
-    longer depends on executors that may be lost later.
+    The rows are kept as Parquet, so later steps read only the columns and row
+    groups they need.  The result does not depend on executors that may be lost
+    later.
     """
-    work_dir(df.sparkSession)
-    held = df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return held.checkpoint(eager=True)
-    finally:
-        held.unpersist()
+    path = scratch_path(df.sparkSession, "step")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
