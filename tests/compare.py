@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import math
 from collections.abc import Iterable
 
@@ -75,3 +77,11 @@ def compare_frames(spark_pdf: pd.DataFrame, ref_pdf: pd.DataFrame) -> list[str]:
         if len(problems) > 5:
             break
     return problems
+
+
+def plan(df) -> str:
+    """The physical plan of a Spark DataFrame as text."""
+    text = io.StringIO()
+    with contextlib.redirect_stdout(text):
+        df.explain()
+    return text.getvalue()
