@@ -8,6 +8,8 @@ path; the header of every file is checked against the expected columns.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,16 +60,13 @@ def scan_csv_tree(spark: SparkSession, base: str) -> DataFrame:
     present = [(s, k, p) for s, k, p in leaves if path_exists(spark, p)]
     if not present:
         raise MissingFeedFilesError(f"no feed CSV under {base}")
-    raw = (spark.read.schema(_TEXT_SCHEMA).option("header", True)
-           .option("enforceSchema", False).option("mode", "FAILFAST")
-           .csv([p for _, _, p in present]))
-    path = F.col("_metadata.file_path")
-    tail = F.regexp_extract(path, r"/([^/]+)/([^/]+)/data\.csv/[^/]*$", 0)
-    return raw.select(
-        F.regexp_extract(tail, r"^/([^/]+)/", 1).alias("series"),
-        F.regexp_extract(tail, r"^/[^/]+/([^/]+)/", 1).alias("kind"),
+    reader = (spark.read.schema(_TEXT_SCHEMA).option("header", True)
+              .option("enforceSchema", False).option("mode", "FAILFAST"))
+    # one source per folder makes its labels constants instead of a search in every row's path
+    return reduce(DataFrame.unionByName, [reader.csv(path).select(
+        F.lit(series).alias("series"), F.lit(kind).alias("kind"),
         F.col("area_id").try_cast("bigint").alias("area_id"),
         parse_utc("publishTime").alias("publishTime"),
         parse_utc("startTime").alias("startTime"),
         parse_reading("value").alias("value"),
-    )
+    ) for series, kind, path in present])
