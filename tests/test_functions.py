@@ -12,7 +12,8 @@ def test_parse_utc_accepts_three_layouts_and_rejects_the_rest(spark):
     rows = [("2025-01-31T17:30:00Z",), ("2025-01-31T17:30:00.000Z",),
             ("2025-01-31 17:30:00+00:00",), ("",), ("N/A",), ("pending",),
             ("2025-02-30T10:00:00Z",), ("2025-13-01T25:61:00Z",), (None,),
-            ("2025-01-31T17:30:00+01:00",), ("2025-01-31 17:30:00",)]
+            ("2025-01-31T17:30:00+01:00",), ("2025-01-31 17:30:00",),
+            ("2025-01-31T17:30:0 Z",), ("2025-01-31T17:30:0.Z",), ("2025-01-31T17:30:0ZZ",)]
     out = spark.createDataFrame(rows, "s string").select(parse_utc("s").alias("t")).collect()
     want = dt.datetime(2025, 1, 31, 17, 30)
     assert [r.t for r in out[:3]] == [want, want, want]
