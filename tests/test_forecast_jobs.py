@@ -7,6 +7,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
+from gridcast import queries
 from gridcast.jobs import curated
 from gridcast.operators import backtest, clean, correction, features, pointintime, seasonal
 from gridcast.sources.tables import read_feeds
@@ -96,3 +97,10 @@ def test_a_constant_moves_only_the_trend(spark):
     times = parts[0]["startTime"]
     outside = (times - half_week < times.min()) | (times + half_week > times.max())
     assert (parts[0]["trend"].isna() == outside).all()
+
+
+def test_new_day_forecasts_clean_the_raw_feeds_once(spark, small_dir, monkeypatch):
+    reads, clean_feeds = [], queries.long_feed
+    monkeypatch.setattr(queries, "long_feed", lambda *args: reads.append(args) or clean_feeds(*args))
+    assert queries.forecast_new_days(spark, small_dir).columns[:3] == ["series", "area_id", "startTime"]
+    assert len(reads) == 1
