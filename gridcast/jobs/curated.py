@@ -37,7 +37,7 @@ def write_curated(long: DataFrame, base: str) -> DataFrame:
     """
     latest = materialize(clean.latest_publication(long))
     replace_partitions(clean.with_settlement_period(latest), f"{base}/clean", BY)
-    wide = clean.with_settlement_period(clean.aligned_series(latest))
+    wide = clean.with_settlement_period(clean.pivot_wide(latest))
     split = materialize(splits.temporal_split(wide).select(*WIDE_COLUMNS, "split"))
     replace_partitions(split, f"{base}/wide", BY)
     for part in ("train", "valid"):
