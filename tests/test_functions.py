@@ -20,6 +20,13 @@ def test_parse_utc_accepts_three_layouts_and_rejects_the_rest(spark):
     assert all(r.t is None for r in out[3:])
 
 
+def test_times_are_read_in_one_cast(spark):
+    rows = spark.createDataFrame([("2025-01-31T17:30:00.250Z",), ("2025-01-31 17:30:00+00:00",)], "s string")
+    read = rows.select(parse_utc("s").alias("t"))
+    assert [r.t.microsecond for r in read.collect()] == [250_000, 0]
+    assert "timestamp_ntz" not in read._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_settlement_period_numbers(spark):
     df = spark.createDataFrame([("2024-01-01T00:00:00Z",), ("2024-01-01T00:29:00Z",),
                                 ("2024-01-01T00:30:00Z",), ("2024-01-01T23:30:00Z",)], "s string")
