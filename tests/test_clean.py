@@ -95,3 +95,11 @@ def test_label_counts(spark):
     got = {(r.grouping, r.label): r.n for r in clean.label_counts(spark.createDataFrame(rows, LONG)).collect()}
     assert got == {("series", "demand"): 3, ("series", "supply"): 1, ("kind", "actual"): 3,
                    ("kind", "forecast"): 1, ("all", "all"): 4}
+
+
+def test_revisions_are_sorted_by_time_before_series(spark):
+    long = spark.createDataFrame([], "series string, kind string, area_id bigint, publishTime timestamp, "
+                                     "startTime timestamp, value double")
+    for rows in (clean.latest_publication(long), clean.aligned_series(long)):
+        plan = rows._jdf.queryExecution().sparkPlan().toString()
+        assert "SortAggregate(key=[startTime" in plan
