@@ -36,12 +36,12 @@ def write_curated(long: DataFrame, base: str) -> DataFrame:
     The report of incomplete days is the table ``day_report`` and covers the rows of this run.
     """
     latest = materialize(clean.latest_publication(long))
-    replace_partitions(clean.with_settlement_period(latest), f"{base}/clean", BY)
+    replace_partitions(clean.with_settlement_period(latest), f"{base}/clean", BY, gather=False)
     wide = clean.with_settlement_period(clean.pivot_wide(latest))
     split = materialize(splits.temporal_split(wide).select(*WIDE_COLUMNS, "split"))
-    replace_partitions(split, f"{base}/wide", BY)
+    replace_partitions(split, f"{base}/wide", BY, gather=False)
     for part in ("train", "valid"):
-        replace_partitions(split.where(F.col("split") == part).drop("split"), f"{base}/{part}", BY)
+        replace_partitions(split.where(F.col("split") == part).drop("split"), f"{base}/{part}", BY, gather=False)
     return _report(clean.day_count_check(latest), f"{base}/day_report")
 
 

@@ -62,19 +62,23 @@ def read_partitions(spark: SparkSession, path: str, schema) -> DataFrame:
             .parquet(*[f"{path}/{f}" for f in folders]).drop("write"))
 
 
-def replace_partitions(rows: DataFrame, path: str, by: str, whole: bool = False) -> None:
+def replace_partitions(rows: DataFrame, path: str, by: str, whole: bool = False, gather: bool = True) -> None:
     """Replace the partitions of the table at ``path`` that occur in ``rows``.
 
     Others stay, unless ``rows`` are the ``whole`` table.  ``rows`` may read
     from the table itself.  Large partitions are written by several tasks,
     except in sessions without adaptive execution, such as those of streams.
+
+    Without ``gather`` the rows are written where they lie, one file per task
+    and partition.  That saves a shuffle where a table has few partitions.
     """
     spark = rows.sparkSession
     number, folders = _current(spark, path)
     write = f"write=w{uuid.uuid4().hex}"
-    adaptive = spark.conf.get("spark.sql.adaptive.enabled") == "true"
-    grouped = rows.hint("rebalance", by) if adaptive else rows.repartition(by)
-    grouped.write.partitionBy(by).parquet(f"{path}/{write}")
+    if gather:
+        adaptive = spark.conf.get("spark.sql.adaptive.enabled") == "true"
+        rows = rows.hint("rebalance", by) if adaptive else rows.repartition(by)
+    rows.write.partitionBy(by).parquet(f"{path}/{write}")
     new = [n for n in _names(spark, f"{path}/{write}") if n.startswith(f"{by}=")]
     kept = [] if whole else [f for f in folders or [] if f.split("/")[1] not in new]
     fs, at = _file_system(spark, f"{path}/{LISTS}/{number + 1:012d}")

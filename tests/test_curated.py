@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from gridcast.jobs import curated
 from gridcast.operators import clean, features
+from gridcast.plans.partitions import read_partitions, replace_partitions
 from gridcast.sources.tables import read_feeds
 
 START = dt.datetime(2025, 1, 1)
@@ -37,6 +38,15 @@ def test_curated_tables(spark, small_dir, scratch_dir):
     assert curated.read_wide(spark, base).where("series = 'supply'").count() == before
 
 
+def test_rows_can_be_written_where_they_lie(spark, scratch_dir):
+    rows = spark.range(0, 90, 1, 3).selectExpr("id", "'demand' AS series")
+    path = os.path.join(str(scratch_dir), "ungathered")
+    replace_partitions(rows, path, "series", gather=False)
+    table = read_partitions(spark, path, "id bigint, series string")
+    assert len(table.inputFiles()) == 3
+    assert sorted(r.id for r in table.collect()) == list(range(90))
+
+
 def test_saved_tables_in_either_format(spark, scratch_dir):
     rows = _wide(spark, [(1.5, None), (float("nan"), 2.0), (3.0, 4.0)])
     got = []
